@@ -28,7 +28,7 @@ def with_key_count(df: DataFrame, keys: Sequence[str], count_col: str = "n_rows"
     for k in keys:
         present = present & F.col(k).isNotNull()
     counts = key_counts(df.select(*keys).filter(present), keys, count_col)
-    return df.join(counts, on=keys, how="left")
+    return df.join(counts, on=keys, how="left").select(*df.columns, count_col)
 
 
 def duplicate_rows(df: DataFrame, report_cols: Sequence[str], count_col: str = "n_copies") -> DataFrame:
