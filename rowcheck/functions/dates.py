@@ -14,18 +14,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A four-digit year, one- or two-digit month and day, then end of text, a space or T.
-DATE_PREFIX_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T]|\z)"
+DATE_PREFIX_PATTERN = r"^(\d{4}-\d{1,2}-\d{1,2})(?:[ T]|\z)"
 
 
 def parse_date(text: Column | str) -> Column:
     """Return the date that ``text`` starts with, or NULL when it gives none."""
     col = F.col(text) if isinstance(text, str) else text
-    trimmed = F.trim(col)
-    ymd = F.concat_ws(
-        "-",
-        F.regexp_extract(trimmed, DATE_PREFIX_PATTERN, 1),
-        F.regexp_extract(trimmed, DATE_PREFIX_PATTERN, 2),
-        F.regexp_extract(trimmed, DATE_PREFIX_PATTERN, 3),
-    )
-    # try_to_date rejects impossible calendar dates such as 2026-02-30.
-    return F.when(trimmed.rlike(DATE_PREFIX_PATTERN), F.try_to_date(ymd, "yyyy-M-d"))
+    prefix = F.regexp_extract(F.trim(col), DATE_PREFIX_PATTERN, 1)
+    # One regular expression finds the prefix ('' when there is none); try_to_date
+    # then rejects impossible calendar dates such as 2026-02-30 instead of failing.
+    return F.try_to_date(prefix, "yyyy-M-d")

@@ -5,6 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as Parquet under ``base_dir``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` stored as Parquet under ``base_dir``.
+
+    A table stored as fewer scan splits than the session has cores (a single
+    large row group, say) would run every row-level rule in one task. With
+    ``spread`` such a scan is followed by a round-robin repartition to the
+    session's default parallelism; a table with at least that many splits, as
+    any large table has, is returned as scanned.
+    """
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
