@@ -166,3 +166,53 @@ def explode_with_position(df: DataFrame, keys: Sequence[str], array_col: str) ->
     return df.select(*keys, F.posexplode_outer(F.col(array_col)).alias("pos", "_c")).select(
         *keys, "pos", "_c.*"
     )
+
+
+def validate_nested_exploded(
+    df: DataFrame,
+    array_col: str,
+    header_rules: Sequence[Rule],
+    child_rules: Sequence[Rule],
+    doc_keys: Sequence[str],
+    error_col: str = "error",
+    sep: str = ", ",
+) -> DataFrame:
+    """Like ``validate_nested``, with child rules as ordinary rules over the child table.
+
+    This path serves rules written as SQL over child field names (a rule
+    catalogue) and children too many to check pairwise inside one array.
+    Children are exploded from the distinct (keys, array) pairs, so copies of a
+    document are checked once; ``unique`` child rules count within one
+    document. A document is identified by two independent hashes of its keys
+    and array (96 bits) plus the array's length; the per-document verdicts are
+    joined back on that identity.
+    """
+    if error_col in df.columns:
+        raise ValueError(f"column {error_col!r} already exists in the input")
+    arr = F.col(array_col)
+    ident = ["__h1", "__h2", "__n"]
+    keyed = [F.col(k) for k in doc_keys]
+    with_id = (
+        df.withColumn("__h1", F.xxhash64(*keyed, arr))
+        .withColumn("__h2", F.hash(*keyed, arr))
+        .withColumn("__n", F.coalesce(F.size(arr), F.lit(-1)))
+    )
+    pairs = with_id.select(*ident, array_col).dropDuplicates(ident)
+    children = pairs.select(*ident, F.explode(arr).alias("__c")).select(*ident, "__c.*")
+    for rule in child_rules:
+        if rule.is_unique:
+            from rowcheck.operators.keys import with_key_count
+            from rowcheck.operators.rules import key_count_column
+
+            name = key_count_column(rule.keys)
+            if name not in children.columns:
+                children = with_key_count(children, [*ident, *rule.keys], name)
+    flags = children.groupBy(*ident).agg(
+        *[F.bool_or(F.coalesce(~r.predicate(), F.lit(True))).alias(f"__b{i}") for i, r in enumerate(child_rules)]
+    )
+    prepared, helpers = prepare(with_id, header_rules)
+    joined = prepared.join(flags, ident, "left")
+    parts = [(r.label(), F.coalesce(~r.predicate(), F.lit(True))) for r in header_rules]
+    parts += [(r.label(), F.coalesce(F.col(f"__b{i}"), F.lit(False))) for i, r in enumerate(child_rules)]
+    out = joined.withColumn(error_col, _message_union(parts, sep))
+    return out.select(*df.columns, error_col)

@@ -18,6 +18,7 @@ from rowcheck.operators.rows import Split, split_by_error
 from rowcheck.operators.rules import Rule, unique
 from rowcheck.operators.sketches import approx_quantiles
 from rowcheck.plans.contract_rules import CHILD_MESSAGES, HEADER_MESSAGE
+from rowcheck.sources.catalog import load_rules
 from rowcheck.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ["EmpID", "Code", "ContractExpDate", "EmpName", "EmpNo", "key", "src_file", "received_at"]
@@ -72,6 +73,19 @@ DOCUMENT_ERROR_SQL = (
 )
 
 
+def catalog_document_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its error, the rules read from the rule catalogue at run time.
+
+    Header rules target ``emp_documents``; child rules target
+    ``emp_documents.key`` and are SQL over the child fields, so they run on the
+    exploded child table (``nested.validate_nested_exploded``).
+    """
+    catalog = read_table(spark, base_dir, "check_rules", spread=False)
+    headers = load_rules(catalog, "emp_documents")
+    children = load_rules(catalog, "emp_documents.key")
+    return nested.validate_nested_exploded(_documents(spark, base_dir), "key", headers, children, ["EmpID"])
+
+
 def nested_document_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its rolled-up ``error``; ``''`` marks a valid document."""
     return validate_documents(_documents(spark, base_dir))
@@ -85,6 +99,9 @@ def validate_nested(spark: SparkSession, base_dir: str) -> DataFrame:
     return document_split(spark, base_dir).invalid
 
 
+# The catalogue holds the same document rules, so both paths give the same errors.
+CATALOG_DOCUMENT_VALIDATION_SQL = NESTED_DOCUMENT_VALIDATION_SQL
+
 VALIDATE_NESTED_SQL = f"SELECT * FROM ({NESTED_DOCUMENT_VALIDATION_SQL}) WHERE error <> ''"
 
 

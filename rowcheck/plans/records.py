@@ -354,7 +354,7 @@ RULE_COLUMNS_EQUAL_SQL = "SELECT src_file, line_no, (ID = Code) AS result FROM e
 
 
 def _catalog_record_rules(spark: SparkSession, base_dir: str):
-    rules = load_rules(read_table(spark, base_dir, "check_rules"), "emp_records")
+    rules = load_rules(read_table(spark, base_dir, "check_rules", spread=False), "emp_records")
     return [r for r in rules if not r.is_unique]
 
 
@@ -502,6 +502,42 @@ SELECT Code, count(*)::BIGINT AS n_invalid FROM emp_records WHERE NOT ({ALL_PASS
 """
 
 
+def late_load_report(spark: SparkSession, base_dir: str, threshold_days: int = 7) -> DataFrame:
+    """Per landed extract file: its file date (from the landing path), load times and load delay.
+
+    ``delay_days`` is the first load's UTC date minus the file date; a file is
+    late when the delay exceeds ``threshold_days``. Files whose path carries no
+    date get NULL dates and are never late.
+    """
+    df = _records(spark, base_dir)
+    per_file = df.groupBy("src_file").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("loaded_at").alias("first_loaded"), F.max("loaded_at").alias("last_loaded")
+    )
+    file_date = F.try_to_date(F.regexp_extract("src_file", r"/(\d{4}-\d{2}-\d{2})/", 1), "yyyy-MM-dd")
+    first_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("first_loaded")) / 86400).cast("int"))
+    delay = F.datediff(first_day, F.col("file_date"))
+    return (
+        per_file.withColumn("file_date", file_date)
+        .withColumn("delay_days", delay)
+        .select(
+            "src_file", "file_date", "n_rows", "first_loaded", "last_loaded", "delay_days",
+            F.coalesce(F.col("delay_days") > threshold_days, F.lit(False)).alias("is_late"),
+        )
+    )
+
+
+LATE_LOAD_REPORT_SQL = r"""
+WITH f AS (
+  SELECT src_file, count(*)::BIGINT AS n_rows, min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded,
+         CAST(try_strptime(regexp_extract(src_file, '/(\d{4}-\d{2}-\d{2})/', 1), '%Y-%m-%d') AS DATE) AS file_date
+  FROM emp_records GROUP BY src_file)
+SELECT src_file, file_date, n_rows, first_loaded, last_loaded,
+       (CAST(first_loaded AS DATE) - file_date)::INTEGER AS delay_days,
+       coalesce((CAST(first_loaded AS DATE) - file_date) > 7, false) AS is_late
+FROM f
+"""
+
+
 def approx_distinct_emp_no(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct employee numbers (HyperLogLog++, 1 % standard error) and the exact row count."""
     df = _records(spark, base_dir)
