@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,8 +32,11 @@ def approx_quantiles(
 
 
 def frequent_values(df: DataFrame, col: str, min_share: float, count_col: str = "n_rows") -> DataFrame:
-    """Values carried by at least ``min_share`` of the rows, with exact counts."""
+    """Values carried by at least ``min_share`` of the rows, with exact counts.
+
+    The row total is a scalar subquery (one aggregate), so no step gathers the
+    distinct values in one task however many there are.
+    """
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(count_col))
-    # The window runs over the grouped counts (one row per distinct value), not the rows.
-    total = F.sum(count_col).over(Window.partitionBy())
-    return counts.withColumn("_total", total).filter(F.col(count_col) >= F.lit(min_share) * F.col("_total")).drop("_total")
+    total = df.select(F.count(F.lit(1))).scalar()
+    return counts.filter(F.col(count_col) >= F.lit(min_share) * total)

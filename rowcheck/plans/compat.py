@@ -56,7 +56,7 @@ def _lenient(text: str) -> Column:
     return F.expr(text.replace("to_date(", "try_to_date("))
 
 
-def flat_split_reference_compat(spark: SparkSession, base_dir: str) -> DataFrame:
+def legacy_flat_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """The original flat application's invalid output: lower-case columns and pooled error text."""
     df = read_table(spark, base_dir, "emp_records")
     preds = [_lenient(t) for t in FLAT_RULE_TEXTS]
@@ -94,7 +94,7 @@ def _optional_append(broken: list[Column], texts: list[str]) -> Column:
     return acc
 
 
-def nested_validation_reference_compat(spark: SparkSession, base_dir: str) -> DataFrame:
+def legacy_nested_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """The original nested validation's documents with their rolled-up error text."""
     docs = read_table(spark, base_dir, "emp_documents")
     children = docs.select("EmpID", F.explode("key").alias("col")).select(
