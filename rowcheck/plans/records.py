@@ -367,6 +367,32 @@ def rule_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     return _records(spark, base_dir).select("src_file", "line_no", F.inline(results))
 
 
+# The catalogue's active row rules are the four contract rules with ids 11..14 (messages as stored).
+CATALOG_RULES_SQL = tuple(zip((11, 12, 13, 14), RULE_SQL))
+CATALOG_MESSAGES_SQL = (
+    "EmpName IS NULL",
+    "ContractExpDate Date invalid",
+    "EmpNo Length must be in between 6 and 8",
+    "Id length not 3 or id and code mismatched ",
+)
+RULE_SQL_SQL = "\nUNION ALL\n".join(
+    f"SELECT src_file, line_no, {rid} AS rule_id, {cond} AS result FROM emp_records" for rid, cond in CATALOG_RULES_SQL
+)
+CATALOG_RULE_COMPLIANCE_SQL = "\nUNION ALL\n".join(
+    f"SELECT {rid} AS rule_id, '{msg}' AS message, count(*)::BIGINT AS n_rows, "
+    f"count(*) FILTER (WHERE coalesce({cond}, false))::BIGINT AS n_pass, "
+    f"CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE coalesce({cond}, false)) / count(*) END AS compliance, "
+    f"CASE WHEN count(*) > 0 AND count(*) FILTER (WHERE coalesce({cond}, false)) = count(*) THEN 'Success' ELSE 'Failure' END AS status "
+    "FROM emp_records"
+    for (rid, cond), msg in zip(CATALOG_RULES_SQL, CATALOG_MESSAGES_SQL)
+)
+CATALOG_RULE_SPLIT_SQL = f"""
+SELECT {RECORD_COLUMNS_SQL}, concat_ws(',',
+  {", ".join(f"CASE WHEN {cond} THEN NULL ELSE '{msg}' END" for (_, cond), msg in zip(CATALOG_RULES_SQL, CATALOG_MESSAGES_SQL))}) AS error
+FROM emp_records WHERE NOT ({ALL_PASS_SQL})
+"""
+
+
 def catalog_rule_compliance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per active catalogue rule: rows, passing rows, compliance and status, from one aggregate."""
     rules = _catalog_record_rules(spark, base_dir)
@@ -474,6 +500,12 @@ def fn_current_date(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+FN_CURRENT_DATE_SQL = f"""
+SELECT src_file, line_no, current_date AS run_date, (({EXPIRY_DATE_SQL}) - current_date)::INTEGER AS days_left
+FROM emp_records
+"""
+
+
 def fn_boolean_logic(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four rules combined with three-valued AND and OR."""
     preds = [r.predicate() for r in record_rules()]
