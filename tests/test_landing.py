@@ -110,3 +110,19 @@ def test_batch_gate_is_idempotent(spark, scratch, odd_dir):
     valid_batches = {r.batch_id for r in v1 if r.is_valid}
     rejected = payloads.filter(~F.col("batch_id").isin(*valid_batches)).count() if valid_batches else payloads.count()
     assert held1 >= rejected
+
+
+def test_json_documents_round_trip(spark, scratch, odd_dir):
+    from rowcheck.sources.files import read_json
+
+    docs = spark.read.parquet(f"{odd_dir}/emp_documents.parquet")
+    fields = ["EmpID", "Code", "ContractExpDate", "EmpName", "EmpNo", "key"]
+    docs.select(F.to_json(F.struct(*fields)).alias("value")).write.text(f"{scratch}/json")
+    back = read_json(spark, f"{scratch}/json").select(*fields)
+    assert _bag(back) == _bag(docs.select(*fields))
+
+
+def _bag(df):
+    from tests.compare import _norm
+
+    return Counter(tuple(_norm(v) for v in r) for r in df.collect())
