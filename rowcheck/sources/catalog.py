@@ -23,12 +23,12 @@ def load_rules(catalog: DataFrame, target: str, max_rules: int = 10_000) -> list
     rows = (
         catalog.filter((F.col("target") == target) & F.col("active"))
         .select("rule_id", "position", "kind", "condition", "message")
-        .orderBy("position", "rule_id")
         .limit(max_rules + 1)
         .collect()
     )
     if len(rows) > max_rules:
         raise ValueError(f"more than {max_rules} active rules for {target!r}; is this a rule catalogue?")
+    rows = sorted(rows, key=lambda r: (r["position"], r["rule_id"]))
     rules: list[Rule] = []
     for r in rows:
         if r["kind"] == "sql":
