@@ -22,13 +22,21 @@ def key_counts(df: DataFrame, keys: Sequence[str], count_col: str = "n_rows") ->
 
 
 def with_key_count(df: DataFrame, keys: Sequence[str], count_col: str = "n_rows") -> DataFrame:
-    """Give every row the number of rows sharing its key; NULL when any key part is NULL."""
+    """Give every row the number of rows sharing its key; NULL when any key part is NULL.
+
+    Only keys occurring more than once are joined back; a present key missing
+    from that table occurs once. The repeated keys are usually a small share of
+    all keys, so adaptive execution can broadcast them at run time and the
+    (possibly wide) rows are not shuffled at all.
+    """
     keys = list(keys)
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
-    counts = key_counts(df.select(*keys).filter(present), keys, count_col)
-    return df.join(counts, on=keys, how="left").select(*df.columns, count_col)
+    repeated = key_counts(df.select(*keys).filter(present), keys, "__key_n").filter(F.col("__key_n") > 1)
+    joined = df.join(repeated, on=keys, how="left")
+    n = F.when(present, F.coalesce(F.col("__key_n"), F.lit(1)).cast("bigint"))
+    return joined.select(*df.columns, n.alias(count_col))
 
 
 def duplicate_rows(df: DataFrame, report_cols: Sequence[str], count_col: str = "n_copies") -> DataFrame:
