@@ -52,15 +52,6 @@ def record_rules(as_of: dt.date | None = RUN_DATE, messages: bool = True) -> lis
     ]
 
 
-def record_predicates(as_of: dt.date | None = RUN_DATE) -> list[Column]:
-    return [r.predicate() for r in record_rules(as_of)]
-
-
-def unit_id_matches_code() -> Column:
-    """ID has three characters and equals Code exactly."""
-    return record_rules()[3].predicate()
-
-
 def utc_today() -> Column:
     """Today's date in UTC, fixed once per query whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.current_timestamp()) / 86400).cast("int"))
