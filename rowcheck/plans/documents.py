@@ -365,8 +365,13 @@ DISTINCT_DOCUMENTS_SQL = "SELECT DISTINCT * FROM emp_documents"
 
 
 def sort_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Headers sorted by EmpID, NULL first (a distributed range-partitioned sort)."""
-    return _documents(spark, base_dir).select("EmpID", "src_file", "received_at").orderBy(F.col("EmpID").asc_nulls_first())
+    """Headers sorted by EmpID, NULL first (a distributed range-partitioned sort).
+
+    File and arrival time break ties, so the range partitioner can split a hot
+    key over several tasks; the output is still in EmpID order.
+    """
+    order = [F.col(c).asc_nulls_first() for c in ("EmpID", "src_file", "received_at")]
+    return _documents(spark, base_dir).select("EmpID", "src_file", "received_at").orderBy(*order)
 
 
 SORT_BY_KEY_SQL = "SELECT EmpID, src_file, received_at FROM emp_documents ORDER BY EmpID NULLS FIRST"

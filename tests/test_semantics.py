@@ -113,3 +113,13 @@ def test_contract_ignores_nullability():
     a = T.StructType([T.StructField("a", T.LongType(), True)])
     b = T.StructType([T.StructField("a", T.LongType(), False)])
     assert Contract.from_struct(a) == Contract.from_struct(b)
+
+
+def test_sort_by_key_output_is_in_key_order(spark, odd_dir):
+    from rowcheck.plans.documents import sort_by_key
+
+    keys = [r.EmpID for r in sort_by_key(spark, odd_dir).collect()]
+    nulls = [k for k in keys if k is None]
+    assert keys[: len(nulls)] == nulls
+    rest = keys[len(nulls):]
+    assert rest == sorted(rest)
