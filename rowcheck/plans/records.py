@@ -570,6 +570,53 @@ FROM f
 """
 
 
+def expiry_date_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employee numbers whose set of expiry-date texts differs from their previous extract.
+
+    Extracts of a number are ordered by their first load time (then path).
+    For each extract after the first: how many date texts appear that the
+    previous extract did not have, and how many disappeared. Only changes are
+    reported. Everything is joined on (number, file, date text), never gathered
+    per number, so a number shared by a tenth of all rows spreads over tasks;
+    the one per-number window runs over that number's extracts, not its rows.
+    """
+    df = _records(spark, base_dir).filter(F.col("EmpNo").isNotNull())
+    dates = df.filter(F.col("ContractExpDate").isNotNull()).select("EmpNo", "src_file", "ContractExpDate").distinct()
+    loads = df.groupBy("EmpNo", "src_file").agg(F.min("loaded_at").alias("first_loaded"))
+    w = Window.partitionBy("EmpNo").orderBy("first_loaded", "src_file")
+    seq = loads.withColumn("previous_src_file", F.lag("src_file").over(w)).filter(F.col("previous_src_file").isNotNull())
+    current = seq.join(dates, ["EmpNo", "src_file"])
+    previous = dates.select("EmpNo", F.col("src_file").alias("previous_src_file"), "ContractExpDate")
+    added = current.join(previous, ["EmpNo", "previous_src_file", "ContractExpDate"], "left_anti")
+    before = seq.join(previous, ["EmpNo", "previous_src_file"])
+    removed = before.join(dates, ["EmpNo", "src_file", "ContractExpDate"], "left_anti")
+    keys = ["EmpNo", "src_file", "first_loaded", "previous_src_file"]
+    n_added = added.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_added"))
+    n_removed = removed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_removed"))
+    changes = n_added.join(n_removed, keys, "full_outer")
+    return changes.select(
+        *keys,
+        F.coalesce(F.col("n_added"), F.lit(0)).alias("n_added"),
+        F.coalesce(F.col("n_removed"), F.lit(0)).alias("n_removed"),
+    )
+
+
+EXPIRY_DATE_CHANGES_SQL = """
+WITH r AS (SELECT * FROM emp_records WHERE EmpNo IS NOT NULL),
+d AS (SELECT DISTINCT EmpNo, src_file, ContractExpDate FROM r WHERE ContractExpDate IS NOT NULL),
+l AS (SELECT EmpNo, src_file, min(loaded_at) AS first_loaded FROM r GROUP BY EmpNo, src_file),
+s AS (SELECT *, lag(src_file) OVER (PARTITION BY EmpNo ORDER BY first_loaded, src_file) AS previous_src_file FROM l),
+c AS (
+  SELECT s.EmpNo, s.src_file, s.first_loaded, s.previous_src_file,
+         (SELECT count(*) FROM d WHERE d.EmpNo = s.EmpNo AND d.src_file = s.src_file
+            AND d.ContractExpDate NOT IN (SELECT p.ContractExpDate FROM d p WHERE p.EmpNo = s.EmpNo AND p.src_file = s.previous_src_file))::BIGINT AS n_added,
+         (SELECT count(*) FROM d p WHERE p.EmpNo = s.EmpNo AND p.src_file = s.previous_src_file
+            AND p.ContractExpDate NOT IN (SELECT d.ContractExpDate FROM d WHERE d.EmpNo = s.EmpNo AND d.src_file = s.src_file))::BIGINT AS n_removed
+  FROM s WHERE s.previous_src_file IS NOT NULL)
+SELECT * FROM c WHERE n_added + n_removed > 0
+"""
+
+
 def approx_distinct_emp_no(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct employee numbers (HyperLogLog++, 1 % standard error) and the exact row count."""
     df = _records(spark, base_dir)
