@@ -50,6 +50,14 @@ class Verification:
         self.checks = list(checks)
         self.by = list(by)
 
+    def cached(self) -> "Verification":
+        """The same reports over an in-memory copy of the aggregate (one row per group).
+
+        Each report is otherwise its own Spark job over the data; after
+        ``cached()`` all reports share the one scan that fills the cache.
+        """
+        return Verification(self._counts.cache(), self.checks, self.by)
+
     def counts(self) -> DataFrame:
         """``by..., n_rows, pass_1..pass_k`` with constraints numbered across checks in order."""
         return self._counts

@@ -54,3 +54,14 @@ def test_document_validation_shuffles_only_for_key_counts(spark, small_dir):
     # One aggregate exchange for the key counts; the join may add its own exchanges or broadcast.
     assert "Python" not in plan
     assert plan.count("HashAggregate") >= 2
+
+
+def test_cached_verification_gives_the_same_reports(spark, small_dir):
+    df = spark.read.parquet(f"{small_dir}/emp_records.parquet")
+    check = Check("c")
+    for i, r in enumerate(record_rules()):
+        check = check.satisfies(r.predicate(), f"c{i}")
+    plain = verify(df, [check])
+    cached = plain.cached()
+    for report in ("results", "metrics", "status", "failures"):
+        assert sorted(getattr(plain, report)().collect()) == sorted(getattr(cached, report)().collect())
