@@ -16,7 +16,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = Tru
     """
     df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
     if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
+        try:
+            target = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without a reachable SparkContext (Spark Connect) keep the scan as it is.
+            return df
+        if splits < target:
             df = df.repartition(target)
     return df
