@@ -216,3 +216,57 @@ def validate_nested_exploded(
     parts += [(r.label(), F.coalesce(F.col(f"__b{i}"), F.lit(False))) for i, r in enumerate(child_rules)]
     out = joined.withColumn(error_col, _message_union(parts, sep))
     return out.select(*df.columns, error_col)
+
+
+def validate_children(
+    df: DataFrame, keys: Sequence[str], array_col: str, child_rules: Sequence[ChildRule], fields: Sequence[str], sep: str = ","
+) -> DataFrame:
+    """One row per child (1-based ``pos``) with ``error``: broken child rules' messages in rule order."""
+    res = child_results(df, keys, array_col, child_rules, fields)
+    err = F.concat_ws(sep, *[F.when(F.col(r.name), F.lit(None)).otherwise(F.lit(r.message)) for r in child_rules])
+    return res.select(*keys, "pos", *fields, err.alias("error"))
+
+
+def rollup_errors(
+    df: DataFrame, keys: Sequence[str], array_col: str, child_rules: Sequence[ChildRule], sep: str = ", "
+) -> DataFrame:
+    """Per key: documents, children and the distinct messages broken by any child of its documents.
+
+    Each document contributes one flag per rule; flags are OR-ed per key by a
+    partial aggregate, so a hot key never gathers its documents in one task.
+    """
+    arr = F.col(array_col)
+    flags = df.select(
+        *keys,
+        F.coalesce(F.size(arr), F.lit(0)).alias("__size"),
+        *[r.any_broken(arr).alias(f"__b_{r.name}") for r in child_rules],
+    )
+    agg = flags.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_documents"),
+        F.sum("__size").cast("bigint").alias("n_children"),
+        *[F.bool_or(f"__b_{r.name}").alias(f"__b_{r.name}") for r in child_rules],
+    )
+    err = _message_union([(r.message, F.col(f"__b_{r.name}")) for r in child_rules], sep)
+    return agg.select(*keys, "n_documents", "n_children", err.alias("error"))
+
+
+def combine_errors(
+    headers: DataFrame,
+    child_errors: DataFrame,
+    keys: Sequence[str],
+    header_col: str = "header_error",
+    child_col: str = "error",
+    out_col: str = "error",
+    sep: str = ", ",
+) -> DataFrame:
+    """Headers with their rolled-up child errors joined by key; ``out_col`` joins the non-empty parts.
+
+    A header without child errors (no children, or none matched) keeps its
+    own error only.
+    """
+    children = child_errors.select(*keys, F.col(child_col).alias("__child_error"))
+    joined = headers.join(children, list(keys), "left")
+    h = F.coalesce(F.col(header_col), F.lit(""))
+    c = F.coalesce(F.col("__child_error"), F.lit(""))
+    combined = F.concat_ws(sep, F.when(h != "", h), F.when(c != "", c))
+    return joined.withColumn(out_col, combined).drop("__child_error")

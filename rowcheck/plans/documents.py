@@ -179,12 +179,7 @@ FROM e
 
 def validate_children(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per child with the messages of its broken rules in rule order."""
-    rules = child_rules()
-    res = nested.child_results(
-        _documents(spark, base_dir), ["EmpID", "src_file"], "key", rules, ["Code", "Id", "Ntwk"]
-    )
-    err = F.concat_ws(",", *[F.when(F.col(r.name), F.lit(None)).otherwise(F.lit(r.message)) for r in rules])
-    return res.select("EmpID", "src_file", "pos", "Code", "Id", "Ntwk", err.alias("error"))
+    return nested.validate_children(_documents(spark, base_dir), ["EmpID", "src_file"], "key", child_rules(), ["Code", "Id", "Ntwk"])
 
 
 CHILD_ROWS_SQL = """
@@ -271,25 +266,9 @@ FROM ({CHILD_ROWS_SQL})
 
 
 def rollup_errors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per EmpID: documents, children and the distinct child messages over all its documents.
-
-    Each document contributes one flag per rule; flags are OR-ed per key with
-    a partial aggregate, so a hot key never gathers its documents in one task.
-    """
-    rules = child_rules()
+    """Per EmpID: documents, children and the distinct child messages over all its documents."""
     df = _documents(spark, base_dir).filter(F.col("EmpID").isNotNull())
-    flags = df.select(
-        "EmpID",
-        F.coalesce(F.size("key"), F.lit(0)).alias("_n"),
-        *[r.any_broken(F.col("key")).alias(r.name) for r in rules],
-    )
-    agg = flags.groupBy("EmpID").agg(
-        F.count(F.lit(1)).alias("n_documents"),
-        F.sum("_n").cast("bigint").alias("n_children"),
-        *[F.bool_or(r.name).alias(r.name) for r in rules],
-    )
-    err = nested._message_union([(r.message, F.col(r.name)) for r in rules], ", ")
-    return agg.select("EmpID", "n_documents", "n_children", err.alias("error"))
+    return nested.rollup_errors(df, ["EmpID"], "key", child_rules())
 
 
 ROLLUP_ERRORS_SQL = f"""

@@ -123,3 +123,70 @@ def test_sort_by_key_output_is_in_key_order(spark, odd_dir):
     assert keys[: len(nulls)] == nulls
     rest = keys[len(nulls):]
     assert rest == sorted(rest)
+
+
+def _struct(fields):
+    return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
+CHILD = T.ArrayType(_struct([("Code", T.StringType()), ("Id", T.StringType()), ("Ntwk", T.LongType())]))
+EXPECTED = [
+    ("Code", T.LongType()),
+    ("ContractExpDate", T.StringType()),
+    ("EmpID", T.LongType()),
+    ("EmpName", T.StringType()),
+    ("EmpNo", T.LongType()),
+    ("key", CHILD),
+]
+
+
+@pytest.mark.parametrize(
+    "actual,unordered,ordered",
+    [
+        (EXPECTED, "", ""),
+        ([(n, t) for n, t in EXPECTED] + [("extra", T.BooleanType())], "field_count", "field_count"),
+        (EXPECTED[:-1], "field_count", "field_count"),
+        ([("EmpId", T.LongType()) if n == "EmpID" else (n, t) for n, t in EXPECTED], "name", "name"),
+        ([("EmpNo", T.StringType()) if n == "EmpNo" else (n, t) for n, t in EXPECTED], "type", "type"),
+        ([EXPECTED[1], EXPECTED[0], *EXPECTED[2:]], "", "name"),
+        (
+            [*EXPECTED[:-1], ("key", T.ArrayType(_struct([("Code", T.StringType()), ("Id", T.StringType())]))), ("Ntwk", T.LongType())],
+            "name",
+            "name",
+        ),
+    ],
+)
+def test_table_schema_verdict_cases(spark, actual, unordered, ordered):
+    from rowcheck.operators.schema import table_schema_verdict
+
+    contract = Contract.from_struct(_struct(EXPECTED))
+    df = spark.createDataFrame([], _struct(actual))
+    assert table_schema_verdict(df, contract).collect()[0].reason == unordered
+    assert table_schema_verdict(df, contract, ordered=True).collect()[0].reason == ordered
+
+
+def test_table_field_inventory_counts_present_values(spark):
+    from rowcheck.operators.schema import table_field_inventory
+
+    rows = [(1, [GOOD, ("A", None, None)]), (None, [None]), (2, None), (3, [])]
+    got = {(r.path, r.type): r.n_records for r in table_field_inventory(spark.createDataFrame(rows, DOC)).collect()}
+    assert got == {
+        ("EmpID", "bigint"): 3,
+        ("key", "array<struct>"): 3,
+        ("key.Code", "string"): 1,
+        ("key.Id", "string"): 1,
+        ("key.Ntwk", "bigint"): 1,
+    }
+
+
+def test_combine_errors_joins_non_empty_parts(spark):
+    headers = spark.createDataFrame([(1, ""), (2, "EmpID repeated"), (3, "EmpID repeated"), (4, "")], "EmpID bigint, header_error string")
+    children = spark.createDataFrame([(1, "Ntwk length not 6"), (2, ""), (3, "Code and Id mismatched")], "EmpID bigint, error string")
+    got = {r.EmpID: r.error for r in nested.combine_errors(headers, children, ["EmpID"]).collect()}
+    assert got == {1: "Ntwk length not 6", 2: "EmpID repeated", 3: "EmpID repeated, Code and Id mismatched", 4: ""}
+
+
+def test_rollup_pools_documents_sharing_a_key(spark):
+    docs = spark.createDataFrame([(1, [GOOD]), (1, [("ABC", "ABC", 12)]), (2, None)], DOC)
+    got = {r.EmpID: (r.n_documents, r.n_children, r.error) for r in nested.rollup_errors(docs, ["EmpID"], "key", child_rules()).collect()}
+    assert got == {1: (2, 2, "Ntwk length not 6"), 2: (1, 0, "")}
