@@ -50,16 +50,23 @@ class ChildRule:
         f = self.unique_field
         return F.when(element[f].isNotNull(), F.size(F.filter(array, lambda y: y[f] == element[f])))
 
-    def any_broken(self, array: Column) -> Column:
-        """TRUE when some element of ``array`` breaks the rule; FALSE for an empty or NULL array."""
+    def any_broken(self, array: Column, on_null: str = "fail") -> Column:
+        """TRUE when some element of ``array`` breaks the rule; FALSE for an empty or NULL array.
+
+        With ``on_null="drop"`` an unknown result (a NULL element or field) breaks nothing.
+        """
+        unknown_breaks = on_null == "fail"
         if self.unique_field is not None:
             f = self.unique_field
             values = F.transform(array, lambda x: x[f])
             present = F.filter(values, lambda v: v.isNotNull())
-            has_null = F.exists(array, lambda x: x.isNull() | x[f].isNull())
             repeated = F.size(F.array_distinct(present)) < F.size(present)
-            return F.coalesce(has_null | repeated, F.lit(False))
-        return F.coalesce(F.exists(array, lambda x: F.coalesce(~self.check(x), F.lit(True))), F.lit(False))
+            if unknown_breaks:
+                repeated = F.exists(array, lambda x: x.isNull() | x[f].isNull()) | repeated
+            return F.coalesce(repeated, F.lit(False))
+        return F.coalesce(
+            F.exists(array, lambda x: F.coalesce(~self.check(x), F.lit(unknown_breaks))), F.lit(False)
+        )
 
     def broken_count(self, array: Column) -> Column:
         """Elements of ``array`` breaking the rule (0 for an empty or NULL array)."""
@@ -108,6 +115,7 @@ def validate_nested(
     childless: str = "keep",
     dedupe: bool = False,
     sep: str = ", ",
+    on_null: str = "fail",
 ) -> DataFrame:
     """Every document with ``error_col``: distinct messages of its broken header and child rules.
 
@@ -115,20 +123,29 @@ def validate_nested(
     judges documents with a NULL or empty array on header rules alone;
     ``"drop"`` leaves them out (after header keys were counted over all rows).
     ``dedupe=True`` first collapses exact copies, so that a document delivered
-    twice counts once for key uniqueness.
+    twice counts once for key uniqueness. ``on_null="drop"`` leaves out
+    documents whose header-rule keys are NULL and lets unknown results break
+    no rule; the default counts them as broken.
     """
     if childless not in ("keep", "drop"):
         raise ValueError("childless must be 'keep' or 'drop'")
+    if on_null not in ("fail", "drop"):
+        raise ValueError("on_null must be 'fail' or 'drop'")
     if error_col in df.columns:
         raise ValueError(f"column {error_col!r} already exists in the input")
     if dedupe:
         if any(t.startswith("map") for _, t in df.dtypes):
             raise ValueError("dedupe=True cannot compare map columns; drop or convert them first")
         df = df.distinct()
+    if on_null == "drop":
+        for rule in header_rules:
+            for k in rule.keys:
+                df = df.filter(F.col(k).isNotNull())
     prepared, helpers = prepare(df, header_rules)
     arr = F.col(array_col)
-    parts = [(r.label(), F.coalesce(~r.predicate(), F.lit(True))) for r in header_rules]
-    parts += [(r.message, r.any_broken(arr)) for r in child_rules]
+    unknown_breaks = F.lit(on_null == "fail")
+    parts = [(r.label(), F.coalesce(~r.predicate(), unknown_breaks)) for r in header_rules]
+    parts += [(r.message, r.any_broken(arr, on_null)) for r in child_rules]
     out = prepared.withColumn(error_col, _message_union(parts, sep))
     if childless == "drop":
         out = out.filter(F.coalesce(F.size(arr), F.lit(0)) > 0)

@@ -190,3 +190,13 @@ def test_rollup_pools_documents_sharing_a_key(spark):
     docs = spark.createDataFrame([(1, [GOOD]), (1, [("ABC", "ABC", 12)]), (2, None)], DOC)
     got = {r.EmpID: (r.n_documents, r.n_children, r.error) for r in nested.rollup_errors(docs, ["EmpID"], "key", child_rules()).collect()}
     assert got == {1: (2, 2, "Ntwk length not 6"), 2: (1, 0, "")}
+
+
+def test_nested_drop_policy_matches_filtering_on_known_results(spark):
+    docs = [(1, [GOOD, ("DEF", "DEF", None)]), (2, [GOOD, ("DEF", None, 123456)]), (None, [GOOD]), (3, [GOOD, None])]
+    df = spark.createDataFrame(docs, DOC)
+    out = {r.EmpID: r.error for r in nested.validate_nested(df, "key", header_rules(), child_rules(), on_null="drop").collect()}
+    # The NULL key is left out; unknown child results break nothing.
+    assert out == {1: "", 2: "", 3: ""}
+    fail = {r.EmpID: r.error for r in nested.validate_nested(df, "key", header_rules(), child_rules()).collect()}
+    assert fail[1] == "Ntwk length not 6" and fail[None] == "EmpID repeated"
