@@ -7,6 +7,8 @@ failures, per-file breakdowns) is a reshape of a single aggregate.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,20 +129,31 @@ FROM c GROUP BY src_file
 """
 
 
-def contract_dataset_verification(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per rule r1..r4 as a constraint: compliance, status and the rule's message on failure."""
+class DatasetReport(NamedTuple):
+    """The dataset check's three reports, all from one cached aggregate (one scan of the data)."""
+
+    constraints: DataFrame
+    status: DataFrame
+    failures: DataFrame
+
+
+def contract_dataset_report(spark: SparkSession, base_dir: str) -> DatasetReport:
+    """One check with a constraint per contract rule: per-constraint results, overall status, failures."""
     rules = record_rules()
     check = Check(CHECK_NAME, CHECK_LEVEL)
     for r in rules:
         check = check.satisfies(r.predicate(), r.name, r.message)
-    c = verify(read_table(spark, base_dir, "emp_records"), [check]).constraints()
+    v = verify(read_table(spark, base_dir, "emp_records"), [check]).cached()
     messages = F.create_map(*[x for r in rules for x in (F.lit(r.name), F.lit(r.message))])
-    return c.select(
-        "constraint",
-        "compliance",
-        "constraint_status",
-        F.when(F.col("passed"), F.lit("")).otherwise(messages[F.col("constraint")]).alias("message"),
-    )
+    message = F.when(F.col("passed"), F.lit("")).otherwise(messages[F.col("constraint")]).alias("message")
+    constraints = v.constraints().select("constraint", "compliance", "constraint_status", message)
+    failures = v.constraints().filter(~F.col("passed")).select("constraint", "compliance", message)
+    return DatasetReport(constraints, v.status(), failures)
+
+
+def contract_dataset_verification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per rule r1..r4 as a constraint: compliance, status and the rule's message on failure."""
+    return contract_dataset_report(spark, base_dir).constraints
 
 
 CONTRACT_DATASET_VERIFICATION_SQL = "\nUNION ALL\n".join(
