@@ -65,3 +65,15 @@ def test_cached_verification_gives_the_same_reports(spark, small_dir):
     cached = plain.cached()
     for report in ("results", "metrics", "status", "failures"):
         assert sorted(getattr(plain, report)().collect()) == sorted(getattr(cached, report)().collect())
+
+
+def test_dataset_report_parts_agree(spark, odd_dir):
+    from rowcheck.plans.checks import contract_dataset_report
+
+    report = contract_dataset_report(spark, odd_dir)
+    rows = report.constraints.collect()
+    failed = {r.constraint for r in rows if r.constraint_status != "Success"}
+    assert {r.constraint for r in report.failures.collect()} == failed
+    status = report.status.collect()[0]
+    assert status.n_failed == len(failed) and status.status == ("Success" if not failed else "Error")
+    assert all((r.message == "") == (r.constraint_status == "Success") for r in rows)
