@@ -90,7 +90,7 @@ def _message_union(parts: Sequence[tuple[str, Column]], sep: str) -> Column:
     by_message: dict[str, Column] = {}
     for msg, cond in parts:
         by_message[msg] = cond if msg not in by_message else (by_message[msg] | cond)
-    ordered = sorted(by_message.items(), key=lambda kv: kv[0].encode("utf-16-be"))
+    ordered = sorted(by_message.items())
     if not ordered:
         return F.lit("")
     return F.concat_ws(sep, *[F.when(cond, F.lit(msg)) for msg, cond in ordered])
