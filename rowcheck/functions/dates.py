@@ -23,4 +23,5 @@ def parse_date(text: Column | str) -> Column:
     prefix = F.regexp_extract(F.trim(col), DATE_PREFIX_PATTERN, 1)
     # One regular expression finds the prefix ('' when there is none); try_to_date
     # then rejects impossible calendar dates such as 2026-02-30 instead of failing.
-    return F.try_to_date(prefix, "yyyy-M-d")
+    # Text without a prefix never reaches the date parser, whose failures are costly.
+    return F.when(prefix != "", F.try_to_date(prefix, "yyyy-M-d"))
