@@ -10,7 +10,9 @@ Two ways to check children:
   set, linear in the array length) for the document verdict and a pairwise
   count only where a per-child count is reported.
 * **Exploded**: ``flatten_children`` turns the arrays into a child table with
-  the parent key, for reports per child and for pooling children by key.
+  the parent key, for reports per child and for pooling children by key;
+  ``validate_nested_exploded`` runs rules written as SQL over child fields
+  (a rule catalogue) on that table and joins the verdicts back.
 
 A child rule sees one element (a struct Column) and, for uniqueness, the whole
 array. A NULL element, or a NULL field a rule uses, breaks the rule.
@@ -24,10 +26,26 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowcheck.operators.keys import with_key_count
 from rowcheck.operators.rows import prepare
-
-__all__ = ["ChildRule", "child_error", "child_results", "child_rule", "child_unique", "explode_with_position", "flatten_children", "header_error", "prepare", "validate_nested"]
-from rowcheck.operators.rules import Rule
+from rowcheck.operators.rules import Rule, key_count_column
+
+__all__ = [
+    "ChildRule",
+    "child_error",
+    "child_results",
+    "child_rule",
+    "child_unique",
+    "combine_errors",
+    "explode_with_position",
+    "flatten_children",
+    "header_error",
+    "prepare",
+    "rollup_errors",
+    "validate_children",
+    "validate_nested",
+    "validate_nested_exploded",
+]
 
 
 @dataclass(frozen=True, eq=False)
@@ -218,9 +236,6 @@ def validate_nested_exploded(
     children = pairs.select(*ident, F.explode(arr).alias("__c")).select(*ident, "__c.*")
     for rule in child_rules:
         if rule.is_unique:
-            from rowcheck.operators.keys import with_key_count
-            from rowcheck.operators.rules import key_count_column
-
             name = key_count_column(rule.keys)
             if name not in children.columns:
                 children = with_key_count(children, [*ident, *rule.keys], name)
