@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,15 +30,24 @@ _POLICIES = ("fail", "drop")
 
 
 class Split(NamedTuple):
-    """The two sides of a validation; both lazy."""
+    """The two sides of a validation; both lazy.
+
+    ``shared`` is the cached input both sides read when the split was made
+    with ``persist=True``; release it with ``unpersist()`` once both are used.
+    """
 
     valid: DataFrame
     invalid: DataFrame
+    shared: DataFrame | None = None
 
     def combined(self, error_col: str = "error") -> DataFrame:
         """Both sides in one table, the valid side marked with an empty error; copies kept."""
         return self.valid.withColumn(error_col, F.lit("")).unionByName(self.invalid)
 
+    def unpersist(self) -> None:
+        if self.shared is not None:
+            self.shared.unpersist()
+
 
 def _check_policy(on_null: str) -> None:
     if on_null not in _POLICIES:
@@ -131,17 +141,30 @@ def invalid_rows(df: DataFrame, rules: Sequence[Rule], on_null: str = "fail") ->
 
 
 def split(
-    df: DataFrame, rules: Sequence[Rule], on_null: str = "fail", error_col: str = "error", sep: str = ","
+    df: DataFrame,
+    rules: Sequence[Rule],
+    on_null: str = "fail",
+    error_col: str = "error",
+    sep: str = ",",
+    persist: bool = False,
 ) -> Split:
     """Separate valid rows from invalid ones; invalid rows carry ``error_col``.
 
     The error lists each broken rule's label (its message, or ``!(rule text)``
     when it has none) in rule order, joined by ``sep``. Each row's error is
     computed from the row itself, so copies and ties can never swap errors.
+
+    Both sides are separate Spark jobs over the input. With uniqueness rules
+    each would repeat the key-count shuffle; ``persist=True`` caches the input
+    with its key counts (memory, spilling to disk) so both sides share it.
     """
     _check_policy(on_null)
     _reject_existing(df, error_col)
     prepared, helpers = prepare(df, rules)
+    shared = None
+    if persist:
+        prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+        shared = prepared
     if not rules:
         return Split(df, df.limit(0).withColumn(error_col, F.lit("")))
     preds = [r.predicate() for r in rules]
@@ -151,7 +174,7 @@ def split(
         .withColumn(error_col, error_text(rules, on_null, sep))
         .drop(*helpers)
     )
-    return Split(valid, invalid)
+    return Split(valid, invalid, shared)
 
 
 def annotate(

@@ -161,3 +161,13 @@ def test_violations_one_row_per_broken_rule(spark):
     v = rows.violations(df, record_rules(), ["row"])
     assert v.count() == 1 + 1 + 3 + 2
     assert {r.rule for r in v.collect()} == {"r1", "r2", "r3", "r4"}
+
+
+def test_persisted_split_gives_the_same_sides(spark):
+    df = spark.createDataFrame(_rows(), SCHEMA)
+    rules = [*record_rules(), unique("EmpNo", message="EmpNo repeated")]
+    plain = split(df, rules)
+    shared = split(df, rules, persist=True)
+    assert sorted(plain.valid.collect()) == sorted(shared.valid.collect())
+    assert sorted(plain.invalid.collect(), key=str) == sorted(shared.invalid.collect(), key=str)
+    shared.unpersist()
