@@ -200,3 +200,12 @@ def test_nested_drop_policy_matches_filtering_on_known_results(spark):
     assert out == {1: "", 2: "", 3: ""}
     fail = {r.EmpID: r.error for r in nested.validate_nested(df, "key", header_rules(), child_rules()).collect()}
     assert fail[1] == "Ntwk length not 6" and fail[None] == "EmpID repeated"
+
+
+def test_schema_functions_fall_back_to_the_table_schema(spark):
+    df = spark.createDataFrame([(1, [GOOD])], DOC)
+    contract = Contract.from_struct(df.schema)
+    assert schema_verdict(df, None, contract).collect()[0].reason == ""
+    from rowcheck.operators.schema import field_inventory
+
+    assert {r.path for r in field_inventory(df, None).collect()} == {"EmpID", "key", "key.Code", "key.Id", "key.Ntwk"}
