@@ -209,3 +209,9 @@ def test_schema_functions_fall_back_to_the_table_schema(spark):
     from rowcheck.operators.schema import field_inventory
 
     assert {r.path for r in field_inventory(df, None).collect()} == {"EmpID", "key", "key.Code", "key.Id", "key.Ntwk"}
+
+
+def test_objects_without_typed_fields_still_count_as_records(spark):
+    # Made-up payloads for the test: an empty object and one whose only value is null.
+    v = _verdict(spark, [FULL, "{}", '{"EmpID": null}'])
+    assert v.n_records == 3
