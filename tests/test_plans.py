@@ -77,3 +77,14 @@ def test_dataset_report_parts_agree(spark, odd_dir):
     status = report.status.collect()[0]
     assert status.n_failed == len(failed) and status.status == ("Success" if not failed else "Error")
     assert all((r.message == "") == (r.constraint_status == "Success") for r in rows)
+
+
+def test_each_payload_is_parsed_once(spark, small_dir):
+    from rowcheck.operators.schema import record_pairs
+
+    df = spark.read.parquet(f"{small_dir}/doc_payloads.parquet")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        record_pairs(df, "payload", ["batch_id"]).explain("extended")
+    physical = out.getvalue().split("== Physical Plan ==")[1]
+    assert len(re.findall(r"parse_?json", physical, flags=re.I)) == 1
