@@ -88,3 +88,15 @@ def test_each_payload_is_parsed_once(spark, small_dir):
         record_pairs(df, "payload", ["batch_id"]).explain("extended")
     physical = out.getvalue().split("== Physical Plan ==")[1]
     assert len(re.findall(r"parse_?json", physical, flags=re.I)) == 1
+
+
+def test_key_counts_join_only_repeated_keys(spark, small_dir):
+    from rowcheck.operators.keys import with_key_count
+
+    docs = spark.read.parquet(f"{small_dir}/emp_documents.parquet")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        with_key_count(docs, ["EmpID"], "n").explain("extended")
+    physical = out.getvalue().split("== Physical Plan ==")[1]
+    assert "Join" in physical and re.search(r"Filter \(.*> 1\)", physical)
+    assert "Window" not in physical
