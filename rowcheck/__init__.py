@@ -7,7 +7,10 @@ compliance and checks landed JSON against a schema contract, all lazily and
 on the cluster.
 """
 
-from rowcheck.operators.rows import Split, annotate, invalid_rows, split, valid_rows, violations
+from rowcheck.operators.checks import Check, verify
+from rowcheck.operators.nested import child_rule, child_unique, validate_nested
+from rowcheck.operators.rows import Split, annotate, invalid_rows, number_rows, split, valid_rows, violations
+from rowcheck.operators.schema import Contract, schema_verdict
 from rowcheck.operators.rules import (
     Rule,
     all_of,
@@ -21,19 +24,27 @@ from rowcheck.operators.rules import (
 )
 
 __all__ = [
+    "Check",
+    "Contract",
     "Rule",
     "Split",
     "all_of",
     "annotate",
+    "child_rule",
+    "child_unique",
     "columns_equal",
     "invalid_rows",
     "length_between",
     "length_equals",
     "not_expired",
     "not_null",
+    "number_rows",
+    "schema_verdict",
     "split",
     "sql",
     "unique",
     "valid_rows",
+    "validate_nested",
+    "verify",
     "violations",
 ]
