@@ -39,6 +39,13 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def use_checkpoints(spark: SparkSession) -> None:
+    """Let ``DataFrame.checkpoint`` write to the shared folder, unless a folder is set already."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` below the shared folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
