@@ -107,7 +107,10 @@ def policy_mask(names: Sequence[str], rules: Sequence[QualityRule] = RULES) -> i
 
 def quality_ledger(df: DataFrame, text_col: str = "text", keep: Sequence[str] = ("doc_id",), rules: Sequence[QualityRule] = RULES) -> DataFrame:
     """One row per input row: ``keep``, the measurements and ``failures``, the bits of the failed rules."""
-    return measure(df, text_col, keep).withColumn("failures", failure_bits(rules))
+    # A filter on the ledger must not move below the projections: there the word array would be
+    # rebuilt for each of its elements. It stays above an expression that Spark holds to be non-deterministic.
+    here = F.spark_partition_id() * 0
+    return measure(df, text_col, keep).withColumn("failures", failure_bits(rules) + here)
 
 
 def passes(policy: str = CURRENT_POLICY, rules: Sequence[QualityRule] = RULES, policies: Mapping[str, Sequence[str]] = POLICIES) -> Column:
