@@ -33,6 +33,8 @@ IN_MEMORY = 64 << 20
 #: Bytes of segments that are sorted together; a larger shard is sorted alone.
 TOGETHER = 8 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Stands for a NULL id, and comes after all others.
+LAST = (1 << 63) - 1
 PLACE = np.uint64((1 << 32) - 1)
 _POWERS: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -179,12 +181,15 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` and, if asked for,
     ``kept``, the remaining bytes. Texts are their UTF-8 bytes; NULL counts as empty.
     A string starts earlier if its document has a smaller id, or at an earlier place of
-    the same document. NULL ids come last. Documents with equal ids are ordered by a
-    hash of their texts; rows equal in both count as one document and get one result.
+    the same document. Ids are whole numbers; NULL comes last. Documents with equal ids
+    are ordered by a hash of their texts; rows equal in both count as one document and
+    get one result.
     """
     ids = df.agg(F.count("*").alias("n"), F.countDistinct(doc_id).alias("d")).first()
-    tie = F.lit(0).cast("long") if ids["n"] == ids["d"] else F.xxhash64(F.col(text))
-    docs = df.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1)).alias("doc"), tie.alias("tie"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data"))
+    number = F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST))
+    # Not a literal 0, which would be dropped from some plans and keep them from sharing an exchange.
+    tie = number % 1 if ids["n"] == ids["d"] else F.xxhash64(F.col(text))
+    docs = df.select(number.alias("doc"), tie.alias("tie"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,29 +203,45 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", le
                     yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(hashes), pa.array(number)], ["doc", "tie", "hash", "number"])
                     held, size = [], 0
 
-    found = docs.select("doc", "tie", "data").mapInArrow(find, "doc bigint, tie bigint, hash bigint, number int")
+    found = docs.mapInArrow(find, "doc bigint, tie bigint, hash bigint, number int")
     repeated = found.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
     shared = found.join(repeated, "hash").groupBy("doc", "tie").agg(F.collect_set("number").alias("numbers"))
-    # The texts that have repeats to look for, with the numbers of their repeated samples.
-    suspects = docs.select("doc", "tie", "data").dropDuplicates(["doc", "tie"]) if ids["n"] != ids["d"] else docs.select("doc", "tie", "data")
-    suspects = suspects.join(shared, ["doc", "tie"])
+    # Texts are dealt out by document once; the last step below reads the same exchange again.
+    suspects = docs.join(shared, ["doc", "tie"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["hash", "segment", "place", "low", "high", "doc", "tie", "start"]
+        first_seen: dict[tuple, tuple] = {}
+        size = 0
+
+        def out() -> pa.RecordBatch:
+            rows = [(*segment, *at) for segment, at in first_seen.items()]
+            kinds = [pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32()]
+            return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], ["hash", "segment", "place", "low", "high", "doc", "tie", "start"])
+
         for batch in batches:
             for i in range(batch.num_rows):
-                data = batch.column(2)[i].as_py()
+                doc, tie, data = (batch.column(k)[i].as_py() for k in range(3))
                 own = np.sort(batch.column(3)[i].values.to_numpy())
                 hashes, place, first, last = (x[own] for x in samples(np.frombuffer(data, np.uint8), length))
-                texts = [data[a : b + length] for a, b in zip(first.tolist(), last.tolist())]
-                n = len(own)
-                same = [pa.array([batch.column(k)[i].as_py()] * n, pa.int64()) for k in (0, 1)]
-                columns = [pa.array(hashes), pa.array(texts, pa.binary()), *[pa.array(x.astype(np.int32)) for x in (place - first, place - last, place - first)], *same, pa.array(first.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, names)
-
-    segments = suspects.mapInArrow(cut, "hash bigint, segment binary, place int, low int, high int, doc bigint, tie bigint, start int")
-    # Of equal segments only the first can hold a first string, so the others end here, most of them before the shuffle.
-    distinct = segments.groupBy("hash", "segment", "place", "low", "high").agg(F.min(F.struct("doc", "tie", "start")).alias("at")).select("hash", "segment", "place", "low", "high", "at.*")
+                for h, p, a, b in zip(hashes.tolist(), place.tolist(), first.tolist(), last.tolist()):
+                    segment, at = (h, data[a : b + length], p - a, p - b, p - a), (doc, tie, a)
+                    known = first_seen.get(segment)
+                    if known is None or at < known:
+                        first_seen[segment] = at
+                        size += (known is None) * (b - a + length + 300)
+                if size > IN_MEMORY:
+                    yield out()
+                    first_seen.clear()
+                    size = 0
+        if first_seen:
+            yield out()
+
+    # Of equal segments only the first can hold a first string. Tasks drop most of the others before the shuffle.
+    segments = suspects.select("doc", "tie", "data", "numbers").mapInArrow(cut, "hash bigint, segment binary, place int, low int, high int, doc bigint, tie bigint, start int")
+    distinct = (
+        segments.repartition("hash").groupBy("hash", "segment", "place", "low", "high")
+        .agg(F.min(F.struct("doc", "tie", "start")).alias("at")).select("hash", "segment", "place", "low", "high", "at.*")
+    )
 
     def solve(columns: list[np.ndarray]) -> pa.RecordBatch:
         hashes, texts, place, low, high, doc, tie, start = columns
@@ -256,7 +277,7 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", le
             yield solve([np.concatenate(x) for x in zip(*held)])
 
     firsts = (
-        distinct.repartition("hash").sortWithinPartitions("hash").mapInArrow(sort, "doc bigint, tie bigint, a int, b int")
+        distinct.sortWithinPartitions("hash").mapInArrow(sort, "doc bigint, tie bigint, a int, b int")
         .groupBy("doc", "tie").agg(F.collect_list(F.struct("a", "b")).alias("firsts"))
     )
 
@@ -286,4 +307,5 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", le
 
     id_type = df.schema[doc_id].dataType.simpleString()
     answer = f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string" + ", kept binary" * return_text
-    return docs.join(shared.join(firsts, ["doc", "tie"], "left"), ["doc", "tie"], "left").select("doc_id", "data", "numbers", "firsts").mapInArrow(strip, answer)
+    own_id = F.when(F.col("doc") != LAST, F.col("doc")).cast(id_type).alias("doc_id")
+    return docs.join(shared.join(firsts, ["doc", "tie"], "left"), ["doc", "tie"], "left").select(own_id, "data", "numbers", "firsts").mapInArrow(strip, answer)

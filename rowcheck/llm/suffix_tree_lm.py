@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEPTH = 6
-MIN_SHARE = 2e-6
+MIN_SHARE = 4e-6
 #: Least gain of a state over its parent, in nats for each next byte it has seen.
-MIN_GAIN = 1.0
+MIN_GAIN = 2.0
 #: Words of at least this share of all tokens are looked up in the tasks, others by join; there are at most 1 / FREQUENT of them.
 FREQUENT = 1e-6
 END = 10
