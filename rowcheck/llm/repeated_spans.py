@@ -187,8 +187,8 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     """
     ids = df.agg(F.count("*").alias("n"), F.countDistinct(doc_id).alias("d")).first()
     number = F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST))
-    # Not a literal 0, which would be dropped from some plans and keep them from sharing an exchange.
-    tie = number % 1 if ids["n"] == ids["d"] else F.xxhash64(F.col(text))
+    # Neither a literal 0 nor nullable: both would change one of the plans that share an exchange.
+    tie = F.coalesce(number % 1, F.lit(0)) if ids["n"] == ids["d"] else F.xxhash64(F.col(text))
     docs = df.select(number.alias("doc"), tie.alias("tie"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
