@@ -170,8 +170,8 @@ def fit_tree(df: DataFrame, text: str = "text", min_share: float = MIN_SHARE, mi
         .groupBy("k", "state").agg(F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("parent"))).alias("gain"), F.count("*").alias("seen"))
     )
     states = gains.filter(F.col("gain") >= min_gain * F.col("seen")).select("k", "state")
-    kept = frequent.join(states, ["k", "state"], "left_semi").select("k", "key", "n").union(frequent.filter("k = 0").select("k", "key", "n")).toPandas()
-    return SuffixTree(kept["k"].to_numpy(np.int64), kept["key"].to_numpy(np.int64), kept["n"].to_numpy(np.int64))
+    kept = frequent.join(states, ["k", "state"], "left_semi").select("k", "key", "n").union(frequent.filter("k = 0").select("k", "key", "n")).toArrow()
+    return SuffixTree(*[kept[name].to_numpy().astype(np.int64) for name in ("k", "key", "n")])
 
 
 def score_texts(df: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -188,9 +188,9 @@ def score_texts(df: DataFrame, training: Column, doc_id: str = "doc_id", text: s
     tree = fit_tree(taught, text)
     words = _counted(taught, text, lambda data: word_hashes(data)[0]).checkpoint()
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = words.filter(F.col("n") >= max(total * FREQUENT, 1)).toPandas().sort_values("key")
+    common = words.filter(F.col("n") >= max(total * FREQUENT, 1)).toArrow().sort_by("key")
     context = df.sparkSession.sparkContext
-    shared = context.broadcast((tree, common["key"].to_numpy(np.int64), np.log10(common["n"].to_numpy(float) + 1)))
+    shared = context.broadcast((tree, common["key"].to_numpy(), np.log10(common["n"].to_numpy() + 1.0)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, keys, logs = shared.value
