@@ -218,20 +218,16 @@ def validate_nested_exploded(
     catalogue) and children too many to check pairwise inside one array.
     Children are exploded from the distinct (keys, array) pairs, so copies of a
     document are checked once; ``unique`` child rules count within one
-    document. A document is identified by two independent hashes of its keys
-    and array (96 bits) plus the array's length; the per-document verdicts are
-    joined back on that identity.
+    document. A document is identified by a SHA-256 digest of its keys and array,
+    NULL fields included; the per-document verdicts are joined back on that
+    identity.
     """
     if error_col in df.columns:
         raise ValueError(f"column {error_col!r} already exists in the input")
     arr = F.col(array_col)
-    ident = ["__h1", "__h2", "__n"]
-    keyed = [F.col(k) for k in doc_keys]
-    with_id = (
-        df.withColumn("__h1", F.xxhash64(*keyed, arr))
-        .withColumn("__h2", F.hash(*keyed, arr))
-        .withColumn("__n", F.coalesce(F.size(arr), F.lit(-1)))
-    )
+    ident = ["__id"]
+    content = F.to_json(F.struct(*[F.col(k) for k in doc_keys], arr.alias("__children")), {"ignoreNullFields": "false"})
+    with_id = df.withColumn("__id", F.sha2(content.cast("binary"), 256))
     pairs = with_id.select(*ident, array_col).dropDuplicates(ident)
     children = pairs.select(*ident, F.explode(arr).alias("__c")).select(*ident, "__c.*")
     for rule in child_rules:

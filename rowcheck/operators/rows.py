@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from rowcheck.operators.keys import with_key_count
 from rowcheck.operators.rules import Rule, key_count_column
+from rowcheck.session import use_checkpoints
 
 _POLICIES = ("fail", "drop")
 
@@ -318,23 +319,19 @@ def number_rows(
     Spark's window ``row_number`` sends a whole window partition to one task,
     so a hot group (or a global numbering) would run on a single core. Instead
     the rows are range-partitioned and sorted by (group, order) with a normal
-    distributed sort; each task numbers its rows locally, and a small per-task
-    table of group sizes (at most one row per group and task) supplies the
-    offsets. A hot group is thereby spread over many tasks.
+    distributed sort, and kept once with their task and their place in it. A
+    small table of group sizes (at most one row per group and task), taken from
+    the same kept rows, supplies the offsets. A hot group is thereby spread over
+    many tasks.
 
     ``order_by`` must break ties (rows that tie completely, such as exact
     copies, take consecutive numbers in either order).
     """
     part = list(partition_by)
     keys = [F.col(c).asc_nulls_first() for c in part] + [F.col(c) if isinstance(c, str) else c for c in order_by]
-    mono = F.monotonically_increasing_id()
-    positioned = (
-        df.orderBy(*keys)
-        .withColumn("__m", mono)
-        .withColumn("__p", F.shiftright(F.col("__m"), 33))
-        .withColumn("__i", F.col("__m").bitwiseAND(F.lit((1 << 33) - 1)))
-        .drop("__m")
-    )
+    use_checkpoints(df.sparkSession)
+    # Sorting twice could draw other task boundaries, so both uses below read the checkpoint.
+    positioned = df.orderBy(*keys).withColumns({"__p": F.spark_partition_id(), "__i": F.monotonically_increasing_id()}).checkpoint()
     group_cols = [F.col(c).alias(f"__g{k}") for k, c in enumerate(part)]
     pieces = positioned.groupBy(F.col("__p").alias("__gp"), *group_cols).agg(
         F.min("__i").alias("__first"), F.count(F.lit(1)).alias("__n")

@@ -79,7 +79,7 @@ class Rule:
 
 def key_count_column(keys: tuple[str, ...] | list[str]) -> str:
     """Name of the helper column holding the table-wide count of a key."""
-    return "__n_" + "_".join(keys)
+    return "__n" + "_".join(f"{len(key)}_{key}" for key in keys)
 
 
 def sql(condition: str, message: str | None = None, name: str | None = None) -> Rule:

@@ -80,7 +80,7 @@ def catalog_document_validation(spark: SparkSession, base_dir: str) -> DataFrame
     ``emp_documents.key`` and are SQL over the child fields, so they run on the
     exploded child table (``nested.validate_nested_exploded``).
     """
-    catalog = read_table(spark, base_dir, "check_rules", spread=False)
+    catalog = read_table(spark, base_dir, "check_rules")
     headers = load_rules(catalog, "emp_documents")
     children = load_rules(catalog, "emp_documents.key")
     return nested.validate_nested_exploded(_documents(spark, base_dir), "key", headers, children, ["EmpID"])

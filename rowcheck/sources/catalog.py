@@ -6,8 +6,7 @@ the message and whether it is active. Rules are read at run time, so changing
 the catalogue changes the next validation without a deployment.
 
 Rules are configuration: turning them into Column expressions has to happen on
-the Spark driver, so the active rules of one target are collected. A catalogue
-is small by nature; ``max_rules`` guards against pointing this at a data table.
+the Spark driver, so the active rules of one target are collected.
 """
 
 from __future__ import annotations
@@ -18,16 +17,13 @@ from pyspark.sql import functions as F
 from rowcheck.operators.rules import Rule, sql, unique
 
 
-def load_rules(catalog: DataFrame, target: str, max_rules: int = 10_000) -> list[Rule]:
+def load_rules(catalog: DataFrame, target: str) -> list[Rule]:
     """Active rules of ``target`` in position order, each named by its ``rule_id``."""
     rows = (
         catalog.filter((F.col("target") == target) & F.col("active"))
         .select("rule_id", "position", "kind", "condition", "message")
-        .limit(max_rules + 1)
         .collect()
     )
-    if len(rows) > max_rules:
-        raise ValueError(f"more than {max_rules} active rules for {target!r}; is this a rule catalogue?")
     rows = sorted(rows, key=lambda r: (r["position"], r["rule_id"]))
     rules: list[Rule] = []
     for r in rows:

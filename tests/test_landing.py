@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 from collections import Counter
@@ -101,17 +102,36 @@ def test_batch_gate_is_idempotent(spark, scratch, odd_dir):
     payloads = spark.read.parquet(f"{odd_dir}/doc_payloads.parquet")
     contract = document_contract(spark, odd_dir)
     v1 = gate_batches(payloads, contract, DOCUMENT_SCHEMA, scratch).collect()
-    typed1 = spark.read.parquet(f"{scratch}/typed").count()
-    held1 = spark.read.parquet(f"{scratch}/quarantine").count()
+    records1 = spark.read.parquet(f"{scratch}/records")
+    held1, all1 = records1.filter("reason IS NOT NULL").count(), records1.count()
     v2 = gate_batches(payloads, contract, DOCUMENT_SCHEMA, scratch).collect()
     assert sorted(v1) == sorted(v2)
-    assert spark.read.parquet(f"{scratch}/typed").count() == typed1
-    assert spark.read.parquet(f"{scratch}/quarantine").count() == held1
+    records2 = spark.read.parquet(f"{scratch}/records")
+    assert (records2.filter("reason IS NOT NULL").count(), records2.count()) == (held1, all1) and all1 == payloads.count()
     valid_batches = {r.batch_id for r in v1 if r.is_valid}
     rejected = payloads.filter(~F.col("batch_id").isin(*valid_batches)).count() if valid_batches else payloads.count()
     assert held1 >= rejected
 
 
+def test_batch_gate_follows_a_batch_that_changes(spark, scratch, odd_dir):
+    contract = document_contract(spark, odd_dir)
+    good = '{"Code":1,"ContractExpDate":"2026-01-01","EmpID":1,"EmpName":"A","EmpNo":1,"key":[{"Code":"A","Id":"A","Ntwk":1}]}'
+    row = lambda i, batch, text: (i, batch, "f", dt.datetime(2025, 7, 1), text)
+    shape = "record_id long, batch_id string, src_file string, received_at timestamp, payload string"
+
+    def gate(rows):
+        gate_batches(spark.createDataFrame(rows, shape), contract, DOCUMENT_SCHEMA, scratch).collect()
+        held = {r.record_id: r.reason for r in spark.read.parquet(f"{scratch}/records").collect()}
+        return held, {r.batch_id: r.is_valid for r in spark.read.parquet(f"{scratch}/verdicts").collect()}
+
+    assert gate([row(1, "B1", good)]) == ({1: None}, {"B1": True})
+    held, verdicts = gate([row(1, "B1", good), row(2, "B1", '{"other":1}')])
+    assert set(held) == {1, 2} and None not in held.values() and verdicts == {"B1": False}
+    assert gate([row(3, "B2", good)])[1] == {"B1": False, "B2": True}
+    held, verdicts = gate([row(1, "B1", good)])
+    assert held == {1: None, 3: None} and verdicts == {"B1": True, "B2": True}
+
+
 def test_json_documents_round_trip(spark, scratch, odd_dir):
     from rowcheck.sources.files import read_json
 

@@ -42,3 +42,15 @@ def test_row_ids_unique_with_copies(spark):
     df = spark.createDataFrame([(1,), (1,), (1,), (2,)], "x int").repartition(3)
     ids = [r.row_id for r in with_row_id(df).collect()]
     assert len(set(ids)) == 4 and None not in ids
+
+
+def test_numbering_keeps_columns_outside_the_sort_keys(spark):
+    df = spark.range(0, 400_000, numPartitions=8).select(
+        (F.xxhash64("id") % 1_000_003).alias("k"), F.col("id"), (F.xxhash64("id", F.lit(1)) % 3).alias("g"), F.sha1(F.col("id").cast("string")).alias("extra")
+    )
+    for part in ((), ("g",)):
+        got = number_rows(df, ["k", "id"], part)
+        window = Window.partitionBy(*part).orderBy("k", "id") if part else Window.orderBy("k", "id")
+        want = df.withColumn("want", F.row_number().over(window))
+        assert got.count() == 400_000
+        assert got.join(want.select("id", "want"), "id").filter("rn <> want").count() == 0
