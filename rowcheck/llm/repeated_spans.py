@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE = 32
+SAMPLE = 24
 #: Bytes of one array that a task holds in memory; larger ones are mapped from disk.
 IN_MEMORY = 64 << 20
 #: Bytes of segments that are sorted together; a larger shard is sorted alone.
