@@ -30,7 +30,7 @@ MIN_GAIN = 2.0
 FREQUENT = 1e-6
 END = 10
 GRAM = np.uint64((1 << 8 * (DEPTH + 1)) - 1)
-STEP = 1 << 21
+STEP = 1 << 20
 SLOT = np.uint64(8)
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -101,10 +101,10 @@ def _counted(df: DataFrame, text: str, keys_of) -> DataFrame:
             for _, _, data, _ in slices(batch.column(0)):
                 held.append(np.unique(keys_of(data), return_counts=True))
                 size += len(held[-1][0])
-                if size > 3_000_000:
+                if size > 2_000_000:
                     held = [_added(held)]
                     size = len(held[0][0])
-                    if size > 1_500_000:
+                    if size > 1_000_000:
                         yield out(*held[0])
                         held, size = [], 0
         if held:
