@@ -7,8 +7,8 @@ Two ways to check children:
   never leave their row, so child checks need no shuffle; the only shuffle of
   a document validation is the grouped count behind header-key uniqueness.
   Within-document uniqueness of a child field uses ``array_distinct`` (a hash
-  set, linear in the array length) for the document verdict and a pairwise
-  count only where a per-child count is reported.
+  set, linear in the array length) for the document verdict, and one sort of
+  the array where children are counted.
 * **Exploded**: ``flatten_children`` turns the arrays into a child table with
   the parent key, for reports per child and for pooling children by key;
   ``validate_nested_exploded`` runs rules written as SQL over child fields
@@ -57,17 +57,6 @@ class ChildRule:
     check: Callable[[Column], Column] | None = None
     unique_field: str | None = None
 
-    def result(self, element: Column, array: Column) -> Column:
-        """Three-valued result for one element."""
-        if self.unique_field is not None:
-            return self.same_count(element, array) == 1
-        return self.check(element)
-
-    def same_count(self, element: Column, array: Column) -> Column:
-        """Children of the same array with an identical field value; NULL for a NULL value."""
-        f = self.unique_field
-        return F.when(element[f].isNotNull(), F.size(F.filter(array, lambda y: y[f] == element[f])))
-
     def any_broken(self, array: Column, on_null: str = "fail") -> Column:
         """TRUE when some element of ``array`` breaks the rule; FALSE for an empty or NULL array.
 
@@ -88,9 +77,40 @@ class ChildRule:
 
     def broken_count(self, array: Column) -> Column:
         """Elements of ``array`` breaking the rule (0 for an empty or NULL array)."""
-        return F.coalesce(
-            F.size(F.filter(array, lambda x: F.coalesce(~self.result(x, array), F.lit(True)))), F.lit(0)
-        )
+        if self.unique_field is None:
+            return F.coalesce(F.size(F.filter(array, lambda x: F.coalesce(~self.check(x), F.lit(True)))), F.lit(0))
+        values = F.filter(F.transform(array, lambda x: x[self.unique_field]), lambda v: v.isNotNull())
+        return F.coalesce(F.size(array) - F.size(values) + _repeated(F.sort_array(values)), F.lit(0))
+
+
+def _repeated(ordered: Column) -> Column:
+    """Elements of a sorted array that have an equal one beside them."""
+
+    def step(state: Column, value: Column) -> Column:
+        run = F.when(value == state["value"], state["run"] + 1).otherwise(1)
+        more = F.when(run == 2, 2).when(run > 2, 1).otherwise(0)
+        return F.struct(value.alias("value"), run.alias("run"), (state["repeated"] + more).alias("repeated"))
+
+    start = F.struct(F.get(ordered, F.lit(0)).alias("value"), F.lit(0).alias("run"), F.lit(0).alias("repeated"))
+    return F.aggregate(ordered, start, step, lambda state: state["repeated"])
+
+
+def _with_same_counts(df: DataFrame, array: str, field: str, name: str) -> DataFrame:
+    """Adds ``name``: for every element of ``array``, how many elements have its ``field`` value (NULL for a NULL value).
+
+    The elements are sorted by value and counted run by run. Each step is a column of
+    its own, because an expression used inside a lambda is evaluated for every element.
+    """
+    df = df.withColumn("__sorted", F.sort_array(F.transform(array, lambda x, i: F.struct(x[field].alias("value"), i.alias("at")))))
+    first = lambda x, i: F.when((i == 0) | ~x["value"].eqNullSafe(F.get("__sorted", i - 1)["value"]), i)
+    df = df.withColumn("__runs", F.filter(F.transform("__sorted", first), lambda i: i.isNotNull()))
+
+    def counted(start: Column, k: Column) -> Column:
+        n = F.coalesce(F.get("__runs", k + 1), F.size("__sorted")) - start
+        return F.transform(F.slice("__sorted", start + 1, n), lambda x: F.struct(x["at"].alias("at"), F.when(x["value"].isNotNull(), n).alias("n")))
+
+    in_place = F.sort_array(F.flatten(F.transform("__runs", counted)))
+    return df.withColumn(name, F.transform(in_place, lambda x: x["n"])).drop("__sorted", "__runs")
 
 
 def child_rule(check: Callable[[Column], Column], message: str, name: str) -> ChildRule:
@@ -177,18 +197,21 @@ def child_results(
 
     Results are named after the rules; uniqueness rules also give ``n_same_<name>``.
     """
-    arr = F.col(array_col)
-
-    def per_element(x: Column) -> Column:
-        cols = [x[f].alias(f) for f in fields]
-        for r in child_rules:
-            cols.append(r.result(x, arr).alias(r.name))
-            if r.unique_field is not None:
-                cols.append(r.same_count(x, arr).alias(f"n_same_{r.name}"))
-        return F.struct(*cols)
-
-    exploded = df.select(*id_cols, F.posexplode(F.transform(arr, per_element)).alias("pos", "_c"))
-    return exploded.select(*id_cols, (F.col("pos") + 1).alias("pos"), "_c.*")
+    counted = df.select(*id_cols, F.col(array_col).alias("__child"))
+    same = {r.name: f"__same_{r.name}" for r in child_rules if r.unique_field is not None}
+    for r in child_rules:
+        if r.name in same:
+            counted = _with_same_counts(counted, "__child", r.unique_field, same[r.name])
+    exploded = counted.select(*id_cols, F.posexplode(F.arrays_zip("__child", *same.values())).alias("pos", "__e"))
+    child = F.col("__e")["__child"]
+    results = []
+    for r in child_rules:
+        if r.name in same:
+            n = F.col("__e")[same[r.name]]
+            results += [(n == 1).alias(r.name), n.alias(f"n_same_{r.name}")]
+        else:
+            results.append(r.check(child).alias(r.name))
+    return exploded.select(*id_cols, (F.col("pos") + 1).alias("pos"), *[child[f].alias(f) for f in fields], *results)
 
 
 def flatten_children(df: DataFrame, keys: Sequence[str], array_col: str) -> DataFrame:
@@ -215,7 +238,7 @@ def validate_nested_exploded(
     """Like ``validate_nested``, with child rules as ordinary rules over the child table.
 
     This path serves rules written as SQL over child field names (a rule
-    catalogue) and children too many to check pairwise inside one array.
+    catalogue).
     Children are exploded from the distinct (keys, array) pairs, so copies of a
     document are checked once; ``unique`` child rules count within one
     document. A document is identified by a SHA-256 digest of its keys and array,

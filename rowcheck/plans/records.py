@@ -10,7 +10,7 @@ returns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcheck.functions.dates import parse_date
@@ -577,19 +577,20 @@ def expiry_date_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     For each extract after the first: how many date texts appear that the
     previous extract did not have, and how many disappeared. Only changes are
     reported. Everything is joined on (number, file, date text), never gathered
-    per number, so a number shared by a tenth of all rows spreads over tasks;
-    the one per-number window runs over that number's extracts, not its rows.
+    per number, so a number shared by a tenth of all rows spreads over tasks.
+    The extracts of a number are numbered in order and joined to the one before.
     """
     df = _records(spark, base_dir).filter(F.col("EmpNo").isNotNull())
     dates = df.filter(F.col("ContractExpDate").isNotNull()).select("EmpNo", "src_file", "ContractExpDate").distinct()
     loads = df.groupBy("EmpNo", "src_file").agg(F.min("loaded_at").alias("first_loaded"))
-    w = Window.partitionBy("EmpNo").orderBy("first_loaded", "src_file")
-    seq = loads.withColumn("previous_src_file", F.lag("src_file").over(w)).filter(F.col("previous_src_file").isNotNull())
+    turns = rows.number_rows(loads, ["first_loaded", "src_file"], ["EmpNo"], "turn")
+    before = turns.filter(F.col("src_file").isNotNull()).select("EmpNo", (F.col("turn") + 1).alias("turn"), F.col("src_file").alias("previous_src_file"))
+    seq = turns.join(before, ["EmpNo", "turn"]).drop("turn")
     current = seq.join(dates, ["EmpNo", "src_file"])
     previous = dates.select("EmpNo", F.col("src_file").alias("previous_src_file"), "ContractExpDate")
     added = current.join(previous, ["EmpNo", "previous_src_file", "ContractExpDate"], "left_anti")
-    before = seq.join(previous, ["EmpNo", "previous_src_file"])
-    removed = before.join(dates, ["EmpNo", "src_file", "ContractExpDate"], "left_anti")
+    earlier = seq.join(previous, ["EmpNo", "previous_src_file"])
+    removed = earlier.join(dates, ["EmpNo", "src_file", "ContractExpDate"], "left_anti")
     keys = ["EmpNo", "src_file", "first_loaded", "previous_src_file"]
     n_added = added.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_added"))
     n_removed = removed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_removed"))

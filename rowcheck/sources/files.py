@@ -4,7 +4,7 @@ CSV round trips are lossless here: text is written and read without trimming,
 NULL is an unquoted empty field and empty text is a quoted ``""``. Spark's
 default reader maps both to NULL, so readers set ``nullValue`` to a sentinel
 that never occurs in data; an unquoted empty field still reads as NULL and a
-quoted one as ``''``.
+quoted one as ``''``. Text with line breaks needs ``multi_line=True`` on reading.
 """
 
 from __future__ import annotations
@@ -42,13 +42,19 @@ def read_csv(
     schema: T.StructType | str | None = None,
     infer: bool = True,
     source_col: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header line; types inferred from the data unless a schema is given.
 
+    ``multi_line`` reads quoted text that holds line breaks; Spark then reads each
+    file in one task, so leave it off for very large files that have none.
     ``source_col`` adds the path of the file each row came from (unless the
     folder layout already supplies that column as a partition).
     """
     reader = spark.read.options(**CSV_READ_OPTIONS)
+    if multi_line:
+        # A fixed line separator keeps carriage returns inside quoted text as they are.
+        reader = reader.option("multiLine", "true").option("lineSep", "\n")
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -82,26 +88,35 @@ def write_csv(df: DataFrame, path: str, mode: str = "error", partition_by: Seque
 
 @dataclass(frozen=True)
 class SplitCounts:
-    n_input: int
+    """Row counts of a split, each counted by itself; ``n_input`` is None if the input was not observed."""
+
+    n_input: int | None
     n_valid: int
     n_invalid: int
 
 
+def observe_rows(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with its rows counted, as ``n``, by the first job that reads it."""
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("n")), seen
+
+
 def write_split(
     split: Split,
     valid_path: str,
     invalid_path: str,
     mode: str = "error",
     valid_cols: Sequence[str] | None = None,
+    observed: Observation | None = None,
 ) -> SplitCounts:
     """Write the valid side and the invalid side (with its error) to two CSV folders.
 
     Row counts are observed while writing (``DataFrame.observe``), so reporting
-    them costs no extra pass over the data.
+    them costs no extra pass over the data. ``observed`` is the observation that
+    ``observe_rows`` placed on the split's input.
     """
     valid = split.valid.select(*valid_cols) if valid_cols else split.valid
     ov, oi = Observation("valid"), Observation("invalid")
     write_csv(valid.observe(ov, F.count(F.lit(1)).alias("n")), valid_path, mode)
     write_csv(split.invalid.observe(oi, F.count(F.lit(1)).alias("n")), invalid_path, mode)
-    nv, ni = ov.get["n"], oi.get["n"]
-    return SplitCounts(nv + ni, nv, ni)
+    return SplitCounts(observed.get["n"] if observed else None, ov.get["n"], oi.get["n"])

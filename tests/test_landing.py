@@ -13,17 +13,19 @@ from pyspark.sql import functions as F
 
 from rowcheck.operators.rows import split
 from rowcheck.plans.contract_rules import record_rules
-from rowcheck.plans.landing import gate_batches, validate_new_files
+from rowcheck.plans.landing import gate_batches, read_validated, split_csv_extracts, validate_new_files
 from rowcheck.plans.payloads import DOCUMENT_SCHEMA, document_contract
-from rowcheck.sources.files import read_csv, write_split
+from rowcheck.sources.files import observe_rows, read_csv, write_csv, write_split
 
 SCHEMA = "EmpName string, ContractExpDate string, EmpNo bigint, ID string, Code string"
 
-# Made-up rows for the test: quotes, commas, outer spaces, empty text and NULLs.
+# Made-up rows for the test: quotes, commas, outer spaces, line breaks, empty text and NULLs.
 ODD_ROWS = [
     ('He said "hi", twice', "2027-01-01", 1234567, "ABC", "ABC"),
     ("  spaced  ", " 2027-01-01 ", 1234567, "ABC", "ABC"),
     ("", "2027-01-01", 1234567, "ABC", "ABC"),
+    ("two\nlines", "2027-01-01", 1234567, "ABC", "ABC"),
+    ("three\r\nmore\rlines", "TBD", 1234567, "ABC", "ABC"),
     (None, "2027-01-01", 1234567, "ABC", "ABC"),
     ("Zoë", "TBD", None, "AB", ""),
     ("Zoë", "TBD", None, "AB", ""),
@@ -36,18 +38,26 @@ def as_text(r):
 
 def test_split_round_trips_through_csv_and_refuses_overwrite(spark, scratch):
     df = spark.createDataFrame(ODD_ROWS, SCHEMA)
-    s = split(df, record_rules())
-    counts = write_split(s, f"{scratch}/valid", f"{scratch}/invalid")
-    assert (counts.n_input, counts.n_valid, counts.n_invalid) == (6, 3, 3)
+    counted, observed = observe_rows(df)
+    s = split(counted, record_rules())
+    counts = write_split(s, f"{scratch}/valid", f"{scratch}/invalid", observed=observed)
+    assert (counts.n_input, counts.n_valid, counts.n_invalid) == (8, 4, 4)
     text = "EmpName string, ContractExpDate string, EmpNo string, ID string, Code string"
-    back_valid = read_csv(spark, f"{scratch}/valid", schema=text).collect()
-    back_invalid = read_csv(spark, f"{scratch}/invalid", schema=text + ", error string").collect()
+    back_valid = read_csv(spark, f"{scratch}/valid", schema=text, multi_line=True).collect()
+    back_invalid = read_csv(spark, f"{scratch}/invalid", schema=text + ", error string", multi_line=True).collect()
     assert Counter(tuple(r) for r in back_valid) == Counter(as_text(r) for r in s.valid.collect())
     assert Counter(tuple(r) for r in back_invalid) == Counter(as_text(r) for r in s.invalid.collect())
     with pytest.raises(AnalysisException):
         write_split(s, f"{scratch}/valid", f"{scratch}/other")
 
 
+def test_csv_extracts_report_their_counts(spark, scratch):
+    write_csv(spark.createDataFrame(ODD_ROWS, SCHEMA), f"{scratch}/landed")
+    counts, _, _ = split_csv_extracts(spark, f"{scratch}/landed", f"{scratch}/out")
+    assert (counts.n_input, counts.n_valid, counts.n_invalid) == (8, 4, 4)
+    assert spark.read.json(f"{scratch}/out/counts").collect() == [(8, 4, 4)]
+
+
 def _records(spark):
     # Made-up landed lines for the test: three files, one with a copied line.
     rows = []
@@ -65,10 +75,12 @@ def _expected(df):
     return Counter(tuple(r) for r in s.invalid.collect()), s.valid.count()
 
 
-def _invalid(spark, state):
-    out = spark.read.parquet(f"{state}/invalid")
-    cols = [c for c in out.columns if c != "src_file"]
-    return Counter(tuple(r) for r in out.select("src_file", *cols).collect())
+def _invalid(records, state):
+    return Counter(tuple(r) for r in read_validated(records.sparkSession, state, records.schema, "invalid").collect())
+
+
+def _n_valid(records, state):
+    return read_validated(records.sparkSession, state, records.schema, "valid").count()
 
 
 def test_incremental_runs_take_only_new_files(spark, scratch):
@@ -78,8 +90,8 @@ def test_incremental_runs_take_only_new_files(spark, scratch):
     assert validate_new_files(records, state, record_rules()) == 2
     assert validate_new_files(records, state, record_rules()) == 0
     invalid, n_valid = _expected(records)
-    assert _invalid(spark, state) == invalid
-    assert spark.read.parquet(f"{state}/valid").count() == n_valid
+    assert _invalid(records, state) == invalid
+    assert _n_valid(records, state) == n_valid
 
 
 def test_incremental_rerun_after_stop_neither_loses_nor_doubles(spark, scratch):
@@ -87,15 +99,17 @@ def test_incremental_rerun_after_stop_neither_loses_nor_doubles(spark, scratch):
     full, partial = f"{scratch}/full", f"{scratch}/partial"
     validate_new_files(records, full, record_rules())
     validate_new_files(records.filter(F.col("src_file") == "landing/a.csv"), partial, record_rules())
-    # A stop after writing b's rows but before recording b: its partitions exist, the ledger lacks it.
-    for side in ("valid", "invalid"):
-        for part in os.listdir(f"{full}/{side}"):
-            if "b.csv" in part:
-                shutil.copytree(f"{full}/{side}/{part}", f"{partial}/{side}/{part}")
+    before = _invalid(records, partial), _n_valid(records, partial)
+    # A stop just before a run is marked as finished: its rows exist, but do not count.
+    for table in ("files", "valid", "invalid"):
+        for part in os.listdir(f"{full}/{table}"):
+            if part.startswith("run="):
+                shutil.copytree(f"{full}/{table}/{part}", f"{partial}/{table}/{part}")
+    assert (_invalid(records, partial), _n_valid(records, partial)) == before
     assert validate_new_files(records, partial, record_rules()) == 2
     invalid, n_valid = _expected(records)
-    assert _invalid(spark, partial) == invalid
-    assert spark.read.parquet(f"{partial}/valid").count() == n_valid
+    assert _invalid(records, partial) == invalid
+    assert _n_valid(records, partial) == n_valid
 
 
 def test_batch_gate_is_idempotent(spark, scratch, odd_dir):

@@ -215,3 +215,19 @@ def test_objects_without_typed_fields_still_count_as_records(spark):
     # Made-up payloads for the test: an empty object and one whose only value is null.
     v = _verdict(spark, [FULL, "{}", '{"EmpID": null}'])
     assert v.n_records == 3
+
+
+def test_repeated_children_are_counted_in_place(spark):
+    from rowcheck.operators.nested import child_results, child_unique
+
+    # Made-up arrays for the test: NULL elements and fields, repeats, and one long array.
+    arrays = [None, [], [("x",)], [("b",), ("a",), None, ("b",), (None,), ("b",), ("a",), ("c",)], [(str(i % 700),) for i in range(1000)]]
+    df = spark.createDataFrame(list(enumerate(arrays)), "doc int, kids array<struct<Id: string>>")
+    rule = child_unique("Id", "repeated", "once")
+    values = {d: [x and x[0] for x in kids or []] for d, kids in enumerate(arrays)}
+    got = [(r.doc, r.pos, r.Id, r.once, r.n_same_once) for r in child_results(df, ["doc"], "kids", [rule], ["Id"]).collect()]
+    same = lambda own, v: None if v is None else own.count(v)
+    want = [(d, i + 1, v, None if v is None else same(own, v) == 1, same(own, v)) for d, own in values.items() for i, v in enumerate(own)]
+    assert sorted(got, key=lambda r: r[:2]) == want
+    broken = {r.doc: r.n for r in df.select("doc", rule.broken_count(df["kids"]).alias("n")).collect()}
+    assert broken == {d: sum(same(own, v) != 1 for v in own) for d, own in values.items()}
