@@ -13,27 +13,35 @@ with a third of all documents is never sorted in one task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from rowcheck.llm.words import SPACE_RUN, SPACES
+from pyspark.sql import types as T
 
 #: Key ranges per source.
 RANGES = 4096
+#: ASCII digits and marks.
+MARKS = re.sub(rb"[A-Za-z]", b"", bytes(range(0x21, 0x7F)))
 
 
-def word_count(text: Column) -> Column:
-    """Number of words of ``text``; 0 for NULL."""
-    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACES))
-    return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, SPACE_RUN))).cast("long")
-
+@F.arrow_udf(T.StructType().add("size", "long").add("letters", "double"))
+def measured(texts: pa.Array) -> pa.Array:
+    """Words of each text, and the share of its characters that are neither digits nor marks, from 0 to 1.
 
-def letter_share(text: Column) -> Column:
-    """A quality weight between 0.1 and 1.1: the share of the text that is neither a digit nor a mark."""
-    marks = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\x21-\x40\x5B-\x60\x7B-\x7E]+", ""))
-    return F.lit(1.1) - marks / F.greatest(F.length(F.coalesce(text, F.lit(""))), F.lit(1))
+    Python splits bytes at exactly the six white-space characters that part words here.
+    """
+    sizes, marks = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
+    for k, text in enumerate(texts.cast(pa.binary())):
+        if data := text.as_py():
+            sizes[k] = len(data.split())
+            marks[k] = len(data) - len(data.translate(None, MARKS))
+    characters = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)
+    return pa.StructArray.from_arrays([pa.array(sizes), pa.array(1.0 - marks / np.maximum(characters, 1))], ["size", "letters"])
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_epochs: int) -> DataFrame:
@@ -71,17 +79,23 @@ def mix_sources(
     """Every row of ``df`` with the words the mix takes from it.
 
     Returns ``keep`` and ``size, source_size, target, taken``. ``quality`` is a
-    positive weight per row (default: ``letter_share``); higher ones are selected
+    positive weight per row (default: 0.1 plus the share of letters); higher ones are selected
     earlier. The document at which a budget ends is taken in part, which meets the
     target. Rows equal in id and text draw the same key and are taken by turns in
     any order; NULL texts have size 0; NULL is a source of its own.
     """
-    weight = letter_share(F.col(text)) if quality is None else quality
+    weight = F.col("measures.letters") + 0.1 if quality is None else F.col("quality")
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(text), *[F.col(c) for c in keep if c != text]), 11) + 0.5) / float(1 << 53)
-    key = -F.log(draw) / weight
-    rows = df.select(
-        F.struct(*[F.col(c) for c in keep]).alias("kept"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), key.alias("key")
-    ).withColumns({"range": F.floor(RANGES * (1 - F.exp(-F.col("key")))).cast("int"), "name": _name("source")})
+    staged = df.select(
+        F.struct(*[F.col(c) for c in keep]).alias("kept"),
+        F.col(source).alias("source"),
+        measured(F.col(text)).alias("measures"),
+        draw.alias("draw"),
+        (F.lit(1.0) if quality is None else quality).alias("quality"),
+    )
+    rows = staged.select("kept", "source", "measures.size", (-F.log("draw") / weight).alias("key")).withColumns(
+        {"range": F.floor(RANGES * (1 - F.exp(-F.col("key")))).cast("int"), "name": _name("source")}
+    )
     ranges = rows.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     sizes = ranges.groupBy("source").agg(F.sum("range_size").alias("source_size"))
     targets = source_targets(sizes, weights, max_epochs).select(_name("source").alias("name"), "source_size", "target")
