@@ -15,9 +15,9 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowcheck.plans import checks, compat, documents, landing, payloads, records, streams
+from rowcheck.plans import checks, compat, corrections, documents, landing, payloads, profiles, records, streams
 
-_MODULES = (records, documents, checks, payloads, landing, streams, compat)
+_MODULES = (records, documents, checks, payloads, landing, corrections, profiles, streams, compat)
 
 
 def jobs() -> dict[str, object]:
