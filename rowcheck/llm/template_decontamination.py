@@ -3,14 +3,17 @@
 A benchmark question often leaks with its surface changed: other numbers, other
 names, other units. Both sides are therefore turned into templates, in which
 numbers, names and units are typed placeholders. Windows of ``size`` template
-tokens are matched by hash join. A match counts only if its slots are consistent:
-within one document and item, equal values of the item must stand for equal
-values of the document.
+tokens are matched by hash join; a window of placeholders alone, as lists of numbers
+have, matches only with the same values. A match counts only if its slots are
+consistent: within one document and item, equal values of the item must stand for
+equal values of the document. An item's windows can match at many places of a
+document, so places are judged by alignment: the matches that are equally far from
+their places in the item belong to one copy, and the best copy decides.
 
 All steps are Spark built-ins. NULL and empty texts have no windows and match
 nothing; items shorter than a window cannot be found and are never reported.
-Rows that repeat an item id or a document id are pooled under that id, and rows
-whose id is NULL are left out, as a match could not name them.
+Of rows that repeat an item id or a document id, the best match stands for that id.
+Rows whose id is NULL are left out, as a match could not name them.
 """
 
 from __future__ import annotations
@@ -43,29 +46,35 @@ def template_text(text: Column) -> Column:
     return F.lower(F.regexp_replace(F.regexp_replace(numbered, UNIT, "$10unit"), NAME, " 0name"))
 
 
-def template_windows(df: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
-    """Rows (id, position, window), one for every window of ``size`` template tokens, as a 64-bit hash."""
+def _tokens(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Rows (id, raw, tokens): the tokens of each text in lower case, and those of its template. ``id`` tells texts of one id apart."""
     # The arrays of tokens begin and end with an empty token, which no window includes.
-    tokens = df.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.split(template_text(_padded(text_col)), BETWEEN_TOKENS).alias("tokens")
+    text = F.concat(F.lit(" "), F.col(text_col), F.lit(" "))
+    return df.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")).alias("id"),
+        F.split(F.lower(text), BETWEEN_TOKENS).alias("raw"), F.split(template_text(text), BETWEEN_TOKENS).alias("tokens"),
     )
-    window = lambda token, i: F.xxhash64(token, *[F.get("tokens", i + k) for k in range(1, size)])
-    windows = F.slice(F.transform("tokens", window), F.lit(2), F.greatest(F.size("tokens") - (size + 1), F.lit(0)))
-    return tokens.select("id", F.posexplode(windows).alias("position", "window"))
 
 
-def _padded(text_col: str) -> Column:
-    return F.concat(F.lit(" "), F.col(text_col), F.lit(" "))
+def template_windows(tokens: DataFrame, size: int) -> DataFrame:
+    """Rows (id, position, window), one for every window of ``size`` template tokens, as a 64-bit hash."""
+
+    def window(token: Column, i: Column) -> Column:
+        bare = token.startswith("0")
+        for k in range(1, size):
+            bare = bare & F.get("tokens", i + k).startswith("0")
+        return F.when(bare, F.xxhash64(*[F.get("raw", i + k) for k in range(size)])).otherwise(F.xxhash64(token, *[F.get("tokens", i + k) for k in range(1, size)]))
+
+    windows = F.slice(F.transform("tokens", window), F.lit(2), F.greatest(F.size("tokens") - (size + 1), F.lit(0)))
+    return tokens.select("id", F.posexplode(windows).alias("position", "window"))
 
 
-def _slots(df: DataFrame, id_col: str, text_col: str, wanted: DataFrame, size: int) -> DataFrame:
+def _slots(tokens: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """Rows (id, position, offset, value): the original tokens under the placeholders of the windows ``wanted`` (id, position)."""
-    text = _padded(text_col)
-    arrays = df.select(F.col(id_col).alias("id"), F.split(text, BETWEEN_TOKENS).alias("raw"), F.split(template_text(text), BETWEEN_TOKENS).alias("tokens"))
     starts = wanted.groupBy("id").agg(F.collect_set("position").alias("starts"))
-    slot = lambda p, k: F.when(F.get("tokens", p + k + 1).startswith("0"), F.struct(p.alias("position"), F.lit(k).alias("offset"), F.lower(F.get("raw", p + k + 1)).alias("value")))
+    slot = lambda p, k: F.when(F.get("tokens", p + k + 1).startswith("0"), F.struct(p.alias("position"), F.lit(k).alias("offset"), F.get("raw", p + k + 1).alias("value")))
     found = F.flatten(F.transform("starts", lambda p: F.array(*[slot(p, k) for k in range(size)])))
-    return arrays.join(starts, "id").select("id", F.explode(F.filter(found, lambda s: s.isNotNull())).alias("s")).select("id", "s.*")
+    return tokens.join(starts, "id").select("id", F.explode(F.filter(found, lambda s: s.isNotNull())).alias("s")).select("id", "s.*")
 
 
 def contaminated_pairs(
@@ -84,47 +93,58 @@ def contaminated_pairs(
     occur in the document with consistent slots. ``changed_slots`` counts the item's
     values that stand with another value in the document (0: a verbatim copy).
     """
-    items = template_windows(benchmark, item_id, text_col, size).select(F.col("id").alias("item_id"), F.col("position").alias("item_position"), "window")
-    totals = items.groupBy("item_id").agg(F.countDistinct("item_position").alias("item_windows"))
+    doc_tokens, item_tokens = _tokens(docs, doc_id, text_col), _tokens(benchmark, item_id, text_col)
+    items = template_windows(item_tokens, size).select(F.col("id").alias("item"), F.col("position").alias("item_position"), "window")
+    totals = items.groupBy("item").agg(F.countDistinct("item_position").alias("item_windows"))
     small = items.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
-    found = template_windows(docs, doc_id, text_col, size).join(F.broadcast(items) if small else items, "window")
-    # One place in the document stands for each window of the item, so repeats in either text add nothing.
-    matches = found.groupBy(F.col("id").alias("doc_id"), "item_id", "item_position").agg(F.min("position").alias("position"))
+    found = template_windows(doc_tokens, size).join(F.broadcast(items) if small else items, "window")
+    matches = found.groupBy(F.col("id").alias("doc"), "item", "item_position").agg(F.collect_set("position").alias("positions"))
     candidates = (
-        matches.join(totals, "item_id")
-        .withColumn("matched", F.count("*").over(Window.partitionBy("doc_id", "item_id")))
+        matches.join(totals, "item")
+        .withColumn("matched", F.count("*").over(Window.partitionBy("doc", "item")))
         .filter(F.col("matched") >= min_coverage * F.col("item_windows"))
+        .select("doc", "item", "item_windows", "item_position", F.explode("positions").alias("position"))
+        .withColumn("shift", F.col("position") - F.col("item_position"))
         .checkpoint()
     )
     few = candidates.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
-    in_docs = candidates.select(F.col("doc_id").alias("id"), "position").distinct()
-    item_slots = _slots(benchmark, item_id, text_col, candidates.select(F.col("item_id").alias("id"), F.col("item_position").alias("position")).distinct(), size)
-    doc_slots = _slots(docs, doc_id, text_col, F.broadcast(in_docs) if few else in_docs, size)
+    in_docs = candidates.select(F.col("doc").alias("id"), "position").distinct()
+    item_slots = _slots(item_tokens, candidates.select(F.col("item").alias("id"), F.col("item_position").alias("position")).distinct(), size)
+    doc_slots = _slots(doc_tokens, F.broadcast(in_docs) if few else in_docs, size)
     pairs = (
-        candidates.join(item_slots.select(F.col("id").alias("item_id"), F.col("position").alias("item_position"), "offset", F.col("value").alias("item_value")), ["item_id", "item_position"])
-        .join(doc_slots.select(F.col("id").alias("doc_id"), "position", "offset", F.col("value").alias("doc_value")), ["doc_id", "position", "offset"])
-    )
-    usual = pairs.groupBy("doc_id", "item_id", "item_value").agg(F.mode("doc_value", True).alias("usual"))
-    changed = usual.groupBy("doc_id", "item_id").agg(F.count_if(F.col("item_value") != F.col("usual")).alias("changed"))
-    wrong = (
-        pairs.join(usual, ["doc_id", "item_id", "item_value"])
-        .filter(F.col("doc_value") != F.col("usual"))
-        .groupBy("doc_id", "item_id")
-        .agg(F.countDistinct("item_position").alias("wrong"))
+        candidates.join(item_slots.select(F.col("id").alias("item"), F.col("position").alias("item_position"), "offset", F.col("value").alias("item_value")), ["item", "item_position"])
+        .join(doc_slots.select(F.col("id").alias("doc"), "position", "offset", F.col("value").alias("doc_value")), ["doc", "position", "offset"])
+        .select("doc", "item", "shift", "item_position", "item_value", "doc_value")
+        .checkpoint()
     )
-    judged = candidates.select("doc_id", "item_id", "item_windows", "matched").distinct()
-    matched = (F.col("matched") - F.coalesce("wrong", F.lit(0))).cast("long")
-    return (
-        judged.join(changed, ["doc_id", "item_id"], "left")
-        .join(wrong, ["doc_id", "item_id"], "left")
-        .select(
-            "doc_id", "item_id", "item_windows", matched.alias("matched_windows"), (matched / F.col("item_windows")).alias("coverage"),
-            F.coalesce("changed", F.lit(0)).cast("long").alias("changed_slots"),
-        )
-        .filter(F.col("coverage") >= min_coverage)
+    # Within an alignment, the most usual value of the document stands for a value of the item.
+    copy = ["doc", "item", "shift"]
+    usual = pairs.groupBy(*copy, "item_value").agg(F.mode("doc_value", True).alias("usual"))
+    wrong = pairs.join(usual, [*copy, "item_value"]).filter(F.col("doc_value") != F.col("usual")).select(*copy, "item_position").distinct()
+    changed = usual.groupBy(*copy).agg(F.count_if(F.col("item_value") != F.col("usual")).alias("changed"))
+    right = candidates.join(wrong, [*copy, "item_position"], "left_anti").join(changed, copy, "left")
+    rank = F.struct(F.count("*").over(Window.partitionBy(*copy)).alias("n"), (-F.coalesce("changed", F.lit(0))).alias("same"), (-F.col("shift")).alias("first"))
+    # A copy with words put in or left out has several alignments. Each window stands at the best one that has it, and values follow the best as well.
+    chosen = right.withColumn("rank", rank).groupBy("doc", "item", "item_windows", "item_position").agg(F.max("rank").alias("rank")).withColumn("shift", -F.col("rank.first")).checkpoint()
+    values = pairs.join(chosen, [*copy, "item_position"])
+    leading = values.groupBy("doc", "item", "item_value").agg(F.max_by("doc_value", "rank").alias("leading"))
+    unlike = values.join(leading, ["doc", "item", "item_value"]).filter(F.col("doc_value") != F.col("leading")).select("doc", "item", "item_position").distinct()
+    changes = leading.groupBy("doc", "item").agg(F.count_if(F.col("item_value") != F.col("leading")).alias("changed_slots"))
+    judged = chosen.join(unlike, ["doc", "item", "item_position"], "left_anti").groupBy("doc", "item", "item_windows").agg(F.count("*").alias("matched_windows"))
+    return _best(
+        judged.filter(F.col("matched_windows") >= min_coverage * F.col("item_windows")).join(changes, ["doc", "item"], "left")
+        .select("doc", "item", "item_windows", "matched_windows", F.coalesce("changed_slots", F.lit(0)).cast("long").alias("changed_slots"))
     )
 
 
+def _best(pairs: DataFrame) -> DataFrame:
+    """The best match of each document id and item id."""
+    coverage = (F.col("matched_windows") / F.col("item_windows")).alias("coverage")
+    result = F.struct(coverage, (-F.col("changed_slots")).alias("same"), "item_windows", "matched_windows", "changed_slots")
+    best = pairs.groupBy(F.col("doc.id").alias("doc_id"), F.col("item.id").alias("item_id")).agg(F.max(result).alias("best"))
+    return best.select("doc_id", "item_id", "best.item_windows", "best.matched_windows", "best.coverage", "best.changed_slots")
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item; rows with a NULL id are kept."""
     bad = contaminated_pairs(docs, benchmark, doc_id, **options).select(F.col("doc_id").alias("bad_id")).distinct()

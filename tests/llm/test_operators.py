@@ -83,6 +83,22 @@ def test_templates_find_reworded_questions(spark):
     assert template_decontamination.contaminated_pairs(docs(spark, []), bench).count() == 0
 
 
+def test_lists_are_matched_where_they_stand(spark):
+    item = "Find the median of 12, 47, 5, 88, 31, 9, 64, 20, 71, 3, 55, 18."
+    names = "yesterday in school Tom had 5 apples and gave 2 apples to Ann before the bell"
+    bench = spark.createDataFrame([(1, item), (2, names)], "item_id int, text string")
+    similar = names.replace("5", "7").replace("and gave", "or lost")
+    rows = [
+        (1, f"first some words. {item} and more"),
+        (2, "a table of " + " ".join(str(n) for n in range(100, 160))),
+        (3, f"{similar} rang. then {names} rang"),
+        (4, names.replace("apples and", "apples at noon and")),
+    ]
+    found = {(r.doc_id, r.item_id): r for r in template_decontamination.contaminated_pairs(docs(spark, rows), bench).collect()}
+    assert set(found) == {(1, 1), (3, 2), (4, 2)}
+    assert [(found[k].coverage, found[k].changed_slots) for k in ((1, 1), (3, 2))] == [(1.0, 0), (1.0, 0)]
+
+
 def test_single_word_scores_match_counts_and_the_tree_is_a_distribution(spark):
     rng = random.Random(5)
     words = ["the", "cat", "sat", "on", "mat", "Dog", "é"]
