@@ -99,6 +99,22 @@ def test_lists_are_matched_where_they_stand(spark):
     assert [(found[k].coverage, found[k].changed_slots) for k in ((1, 1), (3, 2))] == [(1.0, 0), (1.0, 0)]
 
 
+def test_short_unspaced_and_long_items_are_found(spark):
+    rng = random.Random(13)
+    passage = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(300)]
+    bench = spark.createDataFrame([(1, "What is 7 * 8?"), (2, "日本の首都はどこですか。"), (3, " ".join(passage))], "item_id int, text string")
+    rows = [
+        (1, "he asked: what is 7 * 8? nobody knew"),
+        (2, "he asked: what is 7 * 9? nobody knew"),
+        (3, "問題：日本の首都はどこですか。答えは東京です。"),
+        (4, "so " + " ".join(passage[120:220]) + " end"),
+        (5, " and ".join(" ".join(passage[k : k + 20]) for k in range(0, 100, 20))),
+        *ODD,
+    ]
+    found = {(r.doc_id, r.item_id) for r in template_decontamination.contaminated_pairs(docs(spark, rows), bench).collect()}
+    assert found == {(1, 1), (3, 2), (4, 3)}
+
+
 def test_single_word_scores_match_counts_and_the_tree_is_a_distribution(spark):
     rng = random.Random(5)
     words = ["the", "cat", "sat", "on", "mat", "Dog", "é"]
