@@ -28,26 +28,32 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 #: Elements that hold no main text.
-ASIDE = frozenset("aside button dialog footer form head header iframe menu nav noscript object script select style svg template textarea title".split())
+ASIDE = frozenset("aside button dialog footer head header iframe menu nav noscript object script select style svg template textarea title".split())
 #: Elements that can be a content region.
 REGIONS = frozenset("article body div main section td".split())
-#: Words in a class, id or role that mark an element as no main text.
+#: What can stand before and after a word of the two lists below in one class name, as in ``site-footer`` and ``nav-item``.
+BEFORE = r"(?:(?:site|page|global|main|primary|secondary|top|bottom|left|right|mobile|post|entry|article|user|wp|cookie|social|share|nav|menu|footer|sidebar|ad|blog)[_-])*"
+AFTER = r"(?:[_-](?:area|bar|block|box|buttons?|container|content|form|icons?|inner|items?|left|links?|list|menu|nav|panel|posts?|right|section|slot|text|top|unit|widgets?|wrap|wrapper|[0-9]+))*"
+#: Names of parts that are no main text, however long they are.
 ASIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment\w*list|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice"
-    r"|popup|promo|promoted|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+    rf"{BEFORE}(?:ads?|advert\w*|breadcrumbs?|comments?|comment\w*list|consent|cookies?|disqus|newsletter|popup|promo|promoted|related|replies|respond|sponsor\w*|subscribe){AFTER}", re.IGNORECASE
 )
+#: Names of parts that are no main text, but which some pages give to the element around it.
+FRAME_NAME = re.compile(rf"{BEFORE}(?:banner|footer|masthead|menu|modal|nav|navbar|navigation|notice|share|sharing|sidebar|social|toolbar|widget){AFTER}", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 SIGMA = 1.0
 
 
 class LineReader(HTMLParser):
-    """Collects lines as (text, tags before it, enclosing regions, is set aside)."""
+    """Collects lines as (text, tags before it, enclosing regions, is set aside, enclosing frames).
+
+    Frames are forms and elements with a ``FRAME_NAME``; ``set_aside`` decides about them.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...], bool]] = []
-        self.open: list[tuple[str, int, bool]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...], bool, tuple[int, ...]]] = []
+        self.open: list[tuple[str, int, bool, bool]] = []
         self.regions: dict[int, str] = {}
         self.pieces: list[str] = []
         self.tags = 0
@@ -62,10 +68,11 @@ class LineReader(HTMLParser):
         if tag in VOID:
             return
         number = self.tags
-        named = tag not in ("html", "body", "article", "main") and any(k in ("class", "id", "role") and v and ASIDE_NAME.search(v) for k, v in attrs)
+        names = [name for k, v in attrs if k in ("class", "id", "role") and v for name in v.split()] if tag not in ("html", "body", "article", "main") else []
+        aside = tag in ASIDE and not (tag == "header" and self.inside("article")) or any(map(ASIDE_NAME.fullmatch, names))
         if tag in REGIONS:
             self.regions[number] = tag
-        self.open.append((tag, number, tag in ASIDE and not (tag == "header" and self.inside("article")) or named))
+        self.open.append((tag, number, aside, tag == "form" or any(map(FRAME_NAME.fullmatch, names))))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -81,14 +88,41 @@ class LineReader(HTMLParser):
         self.pieces.append(data)
 
     def inside(self, tag: str) -> bool:
-        return any(name == tag for name, _, _ in self.open)
+        return any(name == tag for name, *_ in self.open)
 
     def end_line(self) -> None:
         text = SPACE.sub(" ", "".join(self.pieces)).strip()
         self.pieces = []
         if text:
-            around = tuple(number for tag, number, _ in self.open if tag in REGIONS)
-            self.lines.append((text, self.tags, around, any(aside for _, _, aside in self.open)))
+            around = tuple(number for tag, number, *_ in self.open if tag in REGIONS)
+            frames = tuple(number for _, number, _, frame in self.open if frame)
+            self.lines.append((text, self.tags, around, any(aside for _, _, aside, _ in self.open), frames))
+
+    def set_aside(self) -> list[bool]:
+        """For each line whether it is no main text.
+
+        A frame is set aside unless the page's text stands in it: a main element, or, if
+        no article is free of frames, most of the text or articles that outweigh the free text.
+        """
+        held: Counter[int] = Counter()
+        with_main, with_article = set(), set()
+        free = framed = 0
+        free_article = False
+        for text, _, around, aside, frames in self.lines:
+            if aside:
+                continue
+            articles = [n for n in around if self.regions[n] in ("article", "main")]
+            if not frames:
+                free += len(text)
+                free_article |= bool(articles)
+            for frame in frames:
+                held[frame] += len(text)
+                with_main |= {frame for n in articles if n > frame and self.regions[n] == "main"}
+                with_article |= {frame for n in articles if n > frame}
+            framed += len(text) * any(n > frames[0] for n in articles) if frames else 0
+        most = sum(len(line[0]) for line in self.lines if not line[3]) / 2
+        around_text = {n for n in held if n in with_main or not free_article and (held[n] > most or n in with_article and framed > free)}
+        return [aside or not around_text.issuperset(frames) for _, _, _, aside, frames in self.lines]
 
 
 def smoothed(ratios: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
@@ -109,22 +143,22 @@ def main_text(html: str | None) -> str:
         return ""
     tags = np.diff([0, *(line[1] for line in lines)])
     ratios = smoothed(np.array([len(line[0]) for line in lines]) / np.maximum(tags, 1))
-    aside = np.array([line[3] for line in lines])
+    aside = np.array(reader.set_aside())
     if aside.all():
         return ""
     # The cluster: lines whose ratio is at least the mean less one deviation, of those that may be content.
     own = ratios[~aside]
-    cluster = [line for line, ratio, out in zip(lines, ratios, aside) if not out and ratio >= own.mean() - own.std()]
+    cluster = [line[:3] for line, ratio, out in zip(lines, ratios, aside) if not out and ratio >= own.mean() - own.std()]
     held: Counter[int] = Counter()
-    for text, _, around, _ in cluster:
+    for text, _, around in cluster:
         for number in around:
             held[number] += len(text)
     if not held:
-        return "\n".join(line[0] for line in lines if not line[3])
+        return "\n".join(line[0] for line, out in zip(lines, aside) if not out)
     most = sum(len(line[0]) for line in cluster)
     articles = [n for n in held if reader.regions[n] in ("article", "main") and 2 * held[n] > most]
     region = min(articles) if articles else max(n for n in held if 10 * held[n] >= 9 * max(held.values()))
-    return "\n".join(text for text, _, around, out in lines if region in around and not out)
+    return "\n".join(text for (text, _, around, *_), out in zip(lines, aside) if region in around and not out)
 
 
 def extract_pages(df: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

@@ -166,6 +166,20 @@ def test_main_text_of_pages():
     assert [html_regions.main_text(x) for x in (None, "", "<nav>a</nav>", "plain text")] == ["", "", "", "plain text"]
 
 
+def test_frames_around_the_main_text_are_kept():
+    story = "<h1>Title</h1><p>The first long paragraph of the story.</p><p>The second long paragraph of the story.</p>"
+    text = "Title\nThe first long paragraph of the story.\nThe second long paragraph of the story."
+    side = '<div class="sidebar"><p>Other things</p></div><div class="site-footer">About us</div>'
+    talk = '<div id="comments"><article><p>' + "A reader has very much to say. " * 20 + "</p></article></div>"
+    for start, end in (
+        ('<div class="layout has-sidebar"><article>', "</article>{}</div>"), ('<div class="no-sidebar"><div>', "</div>{}</div>"), ('<form id="aspnetForm"><div>', "</div>{}</form>"),
+        ('<div class="sidebar"><main>', "</main></div>{}"), ('<div class="elementor-widget"><div>', "</div></div>{}"),
+    ):
+        for beside in ("", side, talk, side + talk):
+            assert html_regions.main_text(f"<body>{start}{story}{end.format(beside)}</body>") == text
+    assert html_regions.main_text(f'<body><article>{story}</article><form>{"Choose one of these. " * 30}</form></body>') == text
+
+
 def test_mix_meets_targets(spark):
     rows = docs(spark, [(i, "w " * (i % 9)) for i in range(200)], "a").union(docs(spark, [(i, "w " * 5) for i in range(200, 240)], "b")).union(docs(spark, [(240, "w"), (241, None), (None, "w w")], None))
     mixed = source_mixing.mix_sources(rows, keep=["doc_id", "source"])
