@@ -259,7 +259,7 @@ def stretches(text: str, reach: int = 2) -> list[list[tuple[int, int]]]:
 
 
 def all_spans(texts: list[str], model: ChainModel) -> list[tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]]:
-    """For each text its pattern matches, and these with the spans that the model adds where no match lies."""
+    """For each text its pattern matches, and these with the spans that the model adds between them."""
     rows = [stretches(text) for text in texts]
     flat = [(k, row) for k, own in enumerate(rows) for row in own]
     decoded = model.decode([[texts[k][a:b] for a, b in row] for k, row in flat]) if flat else []
@@ -272,17 +272,28 @@ def all_spans(texts: list[str], model: ChainModel) -> list[tuple[list[tuple[int,
             while j + 1 < len(row) and labels[j + 1] == labels[i]:
                 j += 1
             if labels[i]:
-                start, end = row[i][0], row[j][1]
-                while start < end and not (text[start].isalnum() or text[start] in "+("):
-                    start += 1
-                while start < end and not text[end - 1].isalnum():
-                    end -= 1
-                if MARKED.search(text, start, end) and all(end <= a or b <= start for _, a, b in base[k]):
-                    added[k].append((int(labels[i]) - 1, start, end))
+                # Neighbours with one label can be several pieces of data, of which patterns match only some.
+                for start, end in _between(row[i][0], row[j][1], base[k]):
+                    while start < end and not (text[start].isalnum() or text[start] in "+("):
+                        start += 1
+                    while start < end and not text[end - 1].isalnum():
+                        end -= 1
+                    if MARKED.search(text, start, end):
+                        added[k].append((int(labels[i]) - 1, start, end))
             i = j + 1
     return [(own, sorted({*own, *more})) for own, more in zip(base, added)]
 
 
+def _between(start: int, end: int, matches: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """What is left of the range without the matches."""
+    for a, b in sorted((a, b) for _, a, b in matches if a < end and start < b):
+        if start < a:
+            yield start, a
+        start = max(start, b)
+    if start < end:
+        yield start, end
+
+
 def written(spans: list[tuple[int, int, int]]) -> str:
     """Spans as ``kind:start:end``, joined by commas."""
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for kind, start, end in spans)

@@ -219,6 +219,16 @@ def test_personal_data_spans():
     assert "555" not in personal_data.masked(text, spans) and personal_data.masked(None, []) is None
 
 
+def test_personal_data_next_to_a_pattern_match():
+    # Made-up telephone and card numbers.
+    for text, rest in (
+        ("call +1 (974) 555-3436, (212) 555-0199 now", "(212) 555-0199"),
+        ("cards 4539578763621486, 4539578763621487 were charged", "4539578763621487"),
+    ):
+        ((base, spans),) = personal_data.all_spans([text], personal_data.default_model())
+        assert len(base) == 1 and [text[a:b] for _, a, b in set(spans) - set(base)] == [rest]
+
+
 def test_fingerprint_components_match_brute_force(spark):
     rng = random.Random(11)
     base = [f"{rng.random():.8f}" for _ in range(120)]
