@@ -207,7 +207,15 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", s
 
 
 def keep_first_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its near-duplicates; rows with a NULL id are kept."""
-    found = near_duplicates(docs, doc_id, text, **options)
-    copies = found.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, F.col(f"`{doc_id}`") == F.col("copy_id"), "left_anti")
+    """One row of ``docs`` of each group of near-duplicates: that of the smallest id, NULL coming last."""
+    # An id can stand on several texts, so a row is named by both.
+    row = F.struct(F.col(f"`{doc_id}`").isNull().alias("unnamed"), F.col(f"`{doc_id}`").alias("id"), F.xxhash64(f"`{text}`").alias("text"))
+    found = near_duplicates(docs.select(row.alias("row"), F.col(f"`{text}`").alias("text")), "row", "text", **options)
+    copies = found.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("copy_row"))
+    kept = docs.join(copies, row == F.col("copy_row"), "left_anti")
+    repeated = found.filter(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("repeated_row")).checkpoint()
+    if repeated.isEmpty():
+        return kept
+    # Only rows that are equal in id and text are left to choose from.
+    again = row == F.col("repeated_row")
+    return kept.join(repeated, again, "left_anti").union(kept.join(repeated, again, "left_semi").dropDuplicates([doc_id, text]))

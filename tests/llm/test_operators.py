@@ -229,6 +229,15 @@ def test_personal_data_next_to_a_pattern_match():
         assert len(base) == 1 and [text[a:b] for _, a, b in set(spans) - set(base)] == [rest]
 
 
+def test_one_row_of_each_group_of_copies_is_kept(spark):
+    rng = random.Random(17)
+    one, two, three = (" ".join(f"{rng.random():.8f}" for _ in range(60)) for _ in range(3))
+    rows = [(1, one), (1, one), (2, one), (None, one), (2, two), (None, three), (None, three), (3, None), (4, "")]
+    kept = simhash_links.keep_first_copies(docs(spark, rows))
+    assert kept.columns == docs(spark, []).columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, one), (2, two), (None, three), (3, None)])
+
+
 def test_fingerprint_components_match_brute_force(spark):
     rng = random.Random(11)
     base = [f"{rng.random():.8f}" for _ in range(120)]
