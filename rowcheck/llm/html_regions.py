@@ -3,9 +3,9 @@
 The standard library's HTML parser feeds events to a reader that cuts the page into
 lines, one per block of text. Each line has a ratio of its characters to the tags
 since the line before. Ratios are smoothed with a Gaussian kernel, and lines above
-a threshold taken from the page's own ratios form the content cluster. The element
-around the cluster is the content region; it is returned whole, short lines
-included, without the parts whose tag or name marks them as menus, notices, adverts
+a threshold taken from the page's own ratios form the content cluster. The smallest
+element around the whole cluster is the content region; it is returned whole, short
+lines and those right beside it included, without the parts whose tag or name marks them as menus, notices, adverts
 or comments.
 """
 
@@ -153,12 +153,15 @@ def main_text(html: str | None) -> str:
     for text, _, around in cluster:
         for number in around:
             held[number] += len(text)
-    if not held:
-        return "\n".join(line[0] for line, out in zip(lines, aside) if not out)
     most = sum(len(line[0]) for line in cluster)
     articles = [n for n in held if reader.regions[n] in ("article", "main") and 2 * held[n] > most]
-    region = min(articles) if articles else max(n for n in held if 10 * held[n] >= 9 * max(held.values()))
-    return "\n".join(text for (text, _, around, *_), out in zip(lines, aside) if region in around and not out)
+    region = min(articles) if articles else max((n for n in held if held[n] == most), default=None)
+    if region is None:
+        return "\n".join(line[0] for line, out in zip(lines, aside) if not out)
+    # A headline or lead can stand beside the region, directly in the element around it.
+    path = next(around for _, _, around in cluster if region in around)
+    beside = None if articles else path[: path.index(region)]
+    return "\n".join(text for (text, _, around, *_), out in zip(lines, aside) if (region in around or around == beside) and not out)
 
 
 def extract_pages(df: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

@@ -180,6 +180,12 @@ def test_frames_around_the_main_text_are_kept():
     assert html_regions.main_text(f'<body><article>{story}</article><form>{"Choose one of these. " * 30}</form></body>') == text
 
 
+def test_headline_and_lead_beside_the_body_are_kept():
+    body = "".join(f"<p>Paragraph {k} of the story goes on for quite some time.</p>" for k in range(30))
+    got = html_regions.main_text(f'<body><div id="content"><h1>Title</h1><p>The lead of it.</p><div class="body">{body}</div></div><div class="menu">Home</div></body>')
+    assert got.split("\n")[:3] == ["Title", "The lead of it.", "Paragraph 0 of the story goes on for quite some time."] and got.count("\n") == 31
+
+
 def test_mix_meets_targets(spark):
     rows = docs(spark, [(i, "w " * (i % 9)) for i in range(200)], "a").union(docs(spark, [(i, "w " * 5) for i in range(200, 240)], "b")).union(docs(spark, [(240, "w"), (241, None), (None, "w w")], None))
     mixed = source_mixing.mix_sources(rows, keep=["doc_id", "source"])
