@@ -1,4 +1,4 @@
-"""Removal of repeated byte strings by external induced suffix sorting.
+"""Removal of repeated byte strings by induced suffix sorting.
 
 Every byte that lies in a ``length``-byte string which also starts earlier in the
 corpus is removed. Suffixes are sorted by induction, as in eSAIS (Bingmann, Fischer
@@ -12,8 +12,10 @@ of suffixes is all that share one sample, and no string's repeats lie in two sha
 Samples that occur once have no repeats and are dropped before any text is moved.
 
 A shard's tuples wait in a queue ordered by (shard, byte in front, rank), and each
-carries the common-prefix length with the tuple before it. Queues and texts that
-exceed ``IN_MEMORY`` bytes lie in unnamed files of the task, which end with it.
+carries the common-prefix length with the tuple before it. A shard is sorted in the
+memory of one task, so all different segments around one sample must fit there; only
+the queue's sort keys and a joined copy of the text are mapped from unnamed files when
+they exceed ``IN_MEMORY`` bytes.
 """
 
 from __future__ import annotations
