@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcheck.llm import (
+    fill_in_middle,
     html_regions,
     language_svm,
     personal_data,
@@ -16,8 +19,9 @@ from rowcheck.llm import (
     suffix_tree_lm,
     template_decontamination,
     token_counts,
+    token_files,
 )
-from rowcheck.session import use_checkpoints
+from rowcheck.session import run_dir, use_checkpoints
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -92,3 +96,16 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     use_checkpoints(spark)
     found = simhash_links.near_duplicates(table(spark, base_dir, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def fill_in_middle_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every document is rearranged for learning to fill in its middle, with digests of the output and of the text restored from it."""
+    return fill_in_middle.rearranged_digests(fill_in_middle.rearranged_pieces(table(spark, base_dir, "documents")))
+
+
+def document_token_files(spark: SparkSession, base_dir: str, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
+    """Every document's place and length in the token files written for the corpus, and a checksum of its ids, as read back."""
+    folder = run_dir(spark, "token-files")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_files(table(spark, base_dir, "documents"), folder, tokenizer, end_id)
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
