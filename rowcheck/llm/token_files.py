@@ -35,7 +35,7 @@ LANES = 1024
 #: A block ends with the document that brings it to so many ids.
 BLOCK_IDS = 1 << 17
 #: Characters that are tokenized at a time, and words whose ids a task remembers before it starts afresh.
-SLICE, REMEMBERED = 1 << 20, 2_000_000
+SLICE, REMEMBERED = 1 << 22, 2_000_000
 #: A character that stands between words when many are tokenized at once.
 MARK = "\x00"
 
@@ -52,19 +52,39 @@ class TextEncoder:
         a, mark, b = self.ids("ab"), self.ids(MARK), self.ids("B.c")
         by_words = len(mark) == 1 and self.ids(f"ab {MARK}\nB.c ") == [*a, *mark, *b]
         self.mark = mark[0] if by_words else None
-        self.known: dict[str, np.ndarray] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Starts with no known words. Their ids lie end to end in ``held``, of which ``filled`` are in use."""
+        self.known: dict[str, int] = {}
+        self.first = self.size = np.zeros(0, np.int32)
+        self.held, self.filled = np.zeros(1 << 16, np.uint32), 0
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def learn(self, words: list[str]) -> None:
-        """Tokenizes many new words at once."""
-        for at in range(0, len(words), 5000):
-            own = [w for w in words[at : at + 5000] if MARK not in w]
-            ids = np.array(self.ids("".join(f" {MARK} {w}" for w in own)), np.uint32)
-            ends = np.append(np.flatnonzero(ids == self.mark), len(ids)).tolist()
-            self.known.update((w, ids[a + 1 : b]) for w, a, b in zip(own, ends, ends[1:]))
-        self.known.update((w, np.array(self.ids(w), np.uint32)) for w in words if MARK in w)
+        """Tokenizes new words, many at once."""
+        plain, odd = [w for w in words if MARK not in w], [w for w in words if MARK in w]
+        parts, sizes = [], []
+        for at in range(0, len(plain), 200):
+            ids = np.array(self.ids("".join(f"{w} {MARK} " for w in plain[at : at + 200])), np.uint32)
+            ends = np.flatnonzero(ids == self.mark)
+            parts.append(np.delete(ids, ends))
+            sizes.append(np.diff(ends, prepend=-1) - 1)
+        for word in odd:
+            parts.append(np.array(self.ids(word), np.uint32))
+            sizes.append(np.array([len(parts[-1])]))
+        if not parts:
+            return
+        ids, size = np.concatenate(parts), np.concatenate(sizes).astype(np.int32)
+        self.known.update(zip([*plain, *odd], range(len(self.known), len(self.known) + len(words))))
+        self.first = np.append(self.first, self.filled + np.cumsum(size, dtype=np.int32) - size)
+        self.size = np.append(self.size, size)
+        while self.filled + len(ids) > len(self.held):
+            self.held = np.append(self.held, np.zeros_like(self.held))
+        self.held[self.filled : self.filled + len(ids)] = ids
+        self.filled += len(ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and how many each text has."""
@@ -76,16 +96,14 @@ class TextEncoder:
         distinct = words.dictionary.to_pylist()
         new = [w for w in distinct if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, distinct
+            self.forget()
+            new = distinct
         self.learn(new)
-        found = [self.known[w] for w in distinct]
-        size = np.fromiter(map(len, found), np.int32, len(found))
-        word = words.indices.to_numpy()
-        sizes = size[word]
+        word = np.fromiter(map(self.known.__getitem__, distinct), np.int32, len(distinct))[words.indices.to_numpy()]
+        sizes = self.size[word]
         ends = np.cumsum(sizes, dtype=np.int32)
-        # Each id's place in the distinct words' ids: its word's start there, and its place in the word.
-        shift = (np.cumsum(size, dtype=np.int32) - size)[word] - (ends - sizes)
-        every = np.concatenate(found)[np.repeat(shift, sizes) + np.arange(ends[-1], dtype=np.int32)]
+        # Each id's place among the held ones: where its word starts there, and its place in the word.
+        every = self.held[np.repeat(self.first[word] - (ends - sizes), sizes) + np.arange(ends[-1], dtype=np.int32)]
         until = np.concatenate(([0], ends))[split.offsets.to_numpy() - split.offsets[0].as_py()]
         return every, np.diff(until).astype(np.int64)
 
@@ -162,8 +180,8 @@ def _slices(texts: pa.Array) -> Iterator[pa.Array]:
         first = last
 
 
-def token_ids(df: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Rows (doc_id, ids): each text's ids and ``end_id``, as little-endian unsigned 32-bit integers. NULL texts count as empty.
+def token_ids(df: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_id", text: str = "text", width: str = "<u4") -> DataFrame:
+    """Rows (doc_id, ids): each text's ids and ``end_id``, as little-endian integers of the numpy type ``width``. NULL texts count as empty.
 
     ``tokenizer`` names a tokenizer file that every executor can read.
     """
@@ -175,8 +193,8 @@ def token_ids(df: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_id"
             for texts in _slices(pc.fill_null(batch.column(1).cast(pa.string()), "")):
                 ids, sizes = encoder.encode(texts)
                 ends = np.cumsum(sizes)
-                data = np.insert(ids, ends, end_id).astype("<u4").tobytes()
-                offsets = 4 * np.concatenate(([0], ends + np.arange(1, len(ends) + 1)))
+                data = np.insert(ids, ends, end_id).astype(width).tobytes()
+                offsets = np.dtype(width).itemsize * np.concatenate(([0], ends + np.arange(1, len(ends) + 1)))
                 column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), column.cast(pa.binary())], ["doc_id", "ids"])
                 first += len(texts)
@@ -184,14 +202,14 @@ def token_ids(df: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_id"
     return df.select(F.col(doc_id), F.col(text)).mapInArrow(run, f"doc_id {df.schema[doc_id].dataType.simpleString()}, ids binary")
 
 
-def count_ids(tokens: DataFrame, ids: str = "ids") -> np.ndarray:
+def count_ids(tokens: DataFrame, ids: str = "ids", width: str = "<u4") -> np.ndarray:
     """How often each id occurs, by id. The driver receives one row per id of the vocabulary."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for value in batch.column(0):
-                counts = np.bincount(np.frombuffer(value.as_buffer(), "<u4"))
+                counts = np.bincount(np.frombuffer(value.as_buffer(), width))
                 if len(counts) > len(total):
                     total = np.pad(total, (0, len(counts) - len(total)))
                 total[: len(counts)] += counts
@@ -212,9 +230,11 @@ def write_token_files(df: DataFrame, folder: str, tokenizer: str, end_id: int, d
     """
     spark = df.sparkSession
     id_type = df.schema[doc_id].dataType.simpleString()
-    token_ids(df, tokenizer, end_id, doc_id, text).write.option("compression", "zstd").parquet(f"{folder}/tokens")
+    # While they are kept and sorted, the ids of most vocabularies need two bytes.
+    width = "<u2" if max(Tokenizer.from_file(tokenizer).get_vocab_size() - 1, end_id) < 1 << 16 else "<u4"
+    token_ids(df, tokenizer, end_id, doc_id, text, width).write.option("compression", "zstd").parquet(f"{folder}/tokens")
     tokens = spark.read.parquet(f"{folder}/tokens")
-    frequencies = scaled_frequencies(count_ids(tokens))
+    frequencies = scaled_frequencies(count_ids(tokens, width=width))
     table = pa.table({"id": np.flatnonzero(frequencies), "frequency": frequencies[frequencies > 0].astype(np.int64)})
     spark.createDataFrame(table).coalesce(1).write.parquet(f"{folder}/frequencies")
 
@@ -233,7 +253,7 @@ def write_token_files(df: DataFrame, folder: str, tokenizer: str, end_id: int, d
             types = [pa.int64(), pa.int64(), pa.list_(batch.schema.types[0]), pa.list_(pa.int64()), pa.int64(), pa.int64(), pa.binary()]
             for doc, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
                 docs.append(doc)
-                held.append(np.frombuffer(ids.as_py(), "<u4"))
+                held.append(np.frombuffer(ids.as_py(), width).astype("<u4"))
                 size += len(held[-1])
                 if size >= BLOCK_IDS:
                     yield block()
