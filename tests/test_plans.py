@@ -87,7 +87,7 @@ def test_each_payload_is_parsed_once(spark, small_dir):
     with contextlib.redirect_stdout(out):
         record_pairs(df, "payload", ["batch_id"]).explain("extended")
     physical = out.getvalue().split("== Physical Plan ==")[1]
-    assert len(re.findall(r"parse_?json", physical, flags=re.I)) == 1
+    assert len(re.findall(r"ArrowEvalPython", physical)) == 1
 
 
 def test_key_counts_join_only_repeated_keys(spark, small_dir):
