@@ -1,12 +1,14 @@
 """Main text of web pages by text-to-tag ratios.
 
 The standard library's HTML parser feeds events to a reader that cuts the page into
-lines, one per block of text. Each line has a ratio of its characters to the tags
-since the line before. Ratios are smoothed with a Gaussian kernel, and lines above
-a threshold taken from the page's own ratios form the content cluster. The smallest
-element around the whole cluster is the content region; it is returned whole, short
-lines and those right beside it included, without the parts whose tag or name marks them as menus, notices, adverts
-or comments.
+lines, one per block of text, and keeps the elements around them as a tree. Parts whose
+tag or name marks them as menus, notices, adverts or comments are set aside.
+
+A page that names its article is taken at its word. On all others the lines' ratios of
+characters to tags decide: they are smoothed with a Gaussian kernel and parted in two
+clusters by the threshold that parts them best. The content region is the cluster of
+high ratios, with the shorter lines, such as headlines, that stand directly in an element
+around it and are no links.
 """
 
 from __future__ import annotations
@@ -29,8 +31,13 @@ INLINE = frozenset(
 )
 #: Elements that hold no main text.
 ASIDE = frozenset("aside button dialog footer head header iframe menu nav noscript object script select style svg template textarea title".split())
-#: Elements that can be a content region.
-REGIONS = frozenset("article body div main section td".split())
+#: Elements that name the main text.
+ARTICLES = frozenset(("article", "main"))
+#: Elements that hold a single paragraph.
+PARAGRAPHS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
+#: Elements that may lack an end tag: those which the start of another one closes.
+CELLS, ROWS = ("td", "th"), ("td", "th", "tr")
+CLOSES = {"li": ("li",), "p": ("p",), "option": ("option",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": CELLS, "th": CELLS, "tr": ROWS, "tbody": (*ROWS, "thead", "tbody"), "tfoot": (*ROWS, "tbody")}
 #: What can stand before and after a word of the two lists below in one class name, as in ``site-footer`` and ``nav-item``.
 BEFORE = r"(?:(?:site|page|global|main|primary|secondary|top|bottom|left|right|mobile|post|entry|article|user|wp|cookie|social|share|nav|menu|footer|sidebar|ad|blog)[_-])*"
 AFTER = r"(?:[_-](?:area|bar|block|box|buttons?|container|content|form|icons?|inner|items?|left|links?|list|menu|nav|panel|posts?|right|section|slot|text|top|unit|widgets?|wrap|wrapper|[0-9]+))*"
@@ -42,87 +49,119 @@ ASIDE_NAME = re.compile(
 FRAME_NAME = re.compile(rf"{BEFORE}(?:banner|footer|masthead|menu|modal|nav|navbar|navigation|notice|share|sharing|sidebar|social|toolbar|widget){AFTER}", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 SIGMA = 1.0
+#: Ratios that differ by less than this factor form a single cluster.
+LEAST_CONTRAST = 4
 
 
 class LineReader(HTMLParser):
-    """Collects lines as (text, tags before it, enclosing regions, is set aside, enclosing frames).
+    """Collects lines as (text, tags before and in it, element, characters in links), and elements in the order of their start tags.
 
-    Frames are forms and elements with a ``FRAME_NAME``; ``set_aside`` decides about them.
+    An element is (its parent, its tag, whether its tag or name sets it aside, whether it is
+    a frame). Frames are forms and elements with a ``FRAME_NAME``; ``set_aside`` decides about them.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...], bool, tuple[int, ...]]] = []
-        self.open: list[tuple[str, int, bool, bool]] = []
-        self.regions: dict[int, str] = {}
+        self.lines: list[tuple[str, int, int, int]] = []
+        self.elements: list[tuple[int, str, bool, bool]] = [(0, "", False, False)]
+        self.open = [0]
+        self.tally: Counter[str] = Counter()
         self.pieces: list[str] = []
-        self.tags = 0
+        self.tags = self.before = self.linked = 0
+        self.in_link = False
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Marked sections such as ``<![endif]-->`` are comments up to the next ``>``, as in browsers."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in INLINE:
             if tag == "br":
                 self.pieces.append(" ")
+            self.in_link |= tag == "a"
             return
         self.end_line()
         if tag in VOID:
             return
-        number = self.tags
-        names = [name for k, v in attrs if k in ("class", "id", "role") and v for name in v.split()] if tag not in ("html", "body", "article", "main") else []
-        aside = tag in ASIDE and not (tag == "header" and self.inside("article")) or any(map(ASIDE_NAME.fullmatch, names))
-        if tag in REGIONS:
-            self.regions[number] = tag
-        self.open.append((tag, number, aside, tag == "form" or any(map(FRAME_NAME.fullmatch, names))))
+        while self.elements[self.open[-1]][1] in CLOSES.get(tag, ()):
+            self.close_last()
+        names = [name for k, v in attrs if k in ("class", "id", "role") and v for name in v.split()] if tag not in ("html", "body", *ARTICLES) else []
+        aside = tag in ASIDE and not (tag == "header" and self.tally["article"]) or any(map(ASIDE_NAME.fullmatch, names))
+        self.elements.append((self.open[-1], tag, aside, tag == "form" or any(map(FRAME_NAME.fullmatch, names))))
+        self.open.append(len(self.elements) - 1)
+        self.tally[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
+        self.in_link &= tag != "a"
         if tag in INLINE or tag in VOID:
             return
         self.end_line()
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                break
+        if self.tally[tag]:
+            while self.close_last() != tag:
+                pass
+
+    def close_last(self) -> str:
+        tag = self.elements[self.open.pop()][1]
+        self.tally[tag] -= 1
+        return tag
 
     def handle_data(self, data: str) -> None:
         self.pieces.append(data)
-
-    def inside(self, tag: str) -> bool:
-        return any(name == tag for name, *_ in self.open)
+        self.linked += len(data.strip()) * self.in_link
 
     def end_line(self) -> None:
         text = SPACE.sub(" ", "".join(self.pieces)).strip()
         self.pieces = []
         if text:
-            around = tuple(number for tag, number, *_ in self.open if tag in REGIONS)
-            frames = tuple(number for _, number, _, frame in self.open if frame)
-            self.lines.append((text, self.tags, around, any(aside for _, _, aside, _ in self.open), frames))
-
-    def set_aside(self) -> list[bool]:
-        """For each line whether it is no main text.
-
-        A frame is set aside unless the page's text stands in it: a main element, or, if
-        no article is free of frames, most of the text or articles that outweigh the free text.
-        """
-        held: Counter[int] = Counter()
-        with_main, with_article = set(), set()
-        free = framed = 0
-        free_article = False
-        for text, _, around, aside, frames in self.lines:
-            if aside:
-                continue
-            articles = [n for n in around if self.regions[n] in ("article", "main")]
-            if not frames:
-                free += len(text)
-                free_article |= bool(articles)
-            for frame in frames:
-                held[frame] += len(text)
-                with_main |= {frame for n in articles if n > frame and self.regions[n] == "main"}
-                with_article |= {frame for n in articles if n > frame}
-            framed += len(text) * any(n > frames[0] for n in articles) if frames else 0
-        most = sum(len(line[0]) for line in self.lines if not line[3]) / 2
-        around_text = {n for n in held if n in with_main or not free_article and (held[n] > most or n in with_article and framed > free)}
-        return [aside or not around_text.issuperset(frames) for _, _, _, aside, frames in self.lines]
+            self.lines.append((text, self.tags - self.before, self.open[-1], self.linked))
+            self.before = self.tags
+        self.linked = 0
+
+
+def inherited(elements: list[tuple], own) -> list[bool]:
+    """For each element whether ``own`` holds for it or for one around it."""
+    found = []
+    for number, element in enumerate(elements):
+        found.append(bool(own(number, element) or number and found[element[0]]))
+    return found
+
+
+def held_text(elements: list[tuple], lines: list[tuple], counts: list[bool]) -> list[int]:
+    """How many characters of the lines that count stand inside each element."""
+    held = [0] * len(elements)
+    for (text, _, at, _), counted in zip(lines, counts):
+        held[at] += len(text) * counted
+    for number in range(len(elements) - 1, 0, -1):
+        held[elements[number][0]] += held[number]
+    return held
+
+
+def set_aside(elements: list[tuple], lines: list[tuple]) -> list[bool]:
+    """For each line whether it is no main text.
+
+    A frame is set aside unless the page's text stands in it: a main element, or, if no
+    article is free of frames, most of the text or articles that outweigh the free text.
+    """
+    aside = inherited(elements, lambda _, e: e[2])
+    framed = inherited(elements, lambda _, e: e[3])
+    in_article = inherited(elements, lambda _, e: e[1] in ARTICLES)
+    article_in_frame = inherited(elements, lambda _, e: e[1] in ARTICLES and framed[e[0]])
+    counts = [not aside[at] for _, _, at, _ in lines]
+    held = held_text(elements, lines, counts)
+    own = [(len(text), at) for (text, _, at, _), counted in zip(lines, counts) if counted]
+    free = sum(size for size, at in own if not framed[at])
+    free_article = any(in_article[at] and not framed[at] for _, at in own)
+    outweighs = sum(size for size, at in own if article_in_frame[at]) > free
+    inside: list[set[str]] = [set() for _ in elements]
+    for number in range(len(elements) - 1, 0, -1):
+        parent, tag, *_ = elements[number]
+        inside[parent] |= inside[number] | ({tag} if tag in ARTICLES and held[number] else set())
+    holds_text = lambda n: "main" in inside[n] or not free_article and (2 * held[n] > held[0] or bool(inside[n]) and outweighs)
+    out = inherited(elements, lambda n, e: e[2] or e[3] and not holds_text(n))
+    return [out[at] for _, _, at, _ in lines]
 
 
 def smoothed(ratios: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
@@ -132,36 +171,39 @@ def smoothed(ratios: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
     return np.convolve(np.pad(ratios, reach, mode="edge"), kernel / kernel.sum(), mode="valid")
 
 
+def high_cluster(values: np.ndarray, least_contrast: float) -> np.ndarray:
+    """Which values lie above the threshold that leaves the least variance within the two clusters; all, if they differ too little."""
+    if np.ptp(values) < least_contrast:
+        return np.ones(len(values), bool)
+    order = np.sort(values)
+    n = np.arange(1, len(order))
+    below, total = np.cumsum(order)[:-1], order.sum()
+    between = n * (len(order) - n) * (below / n - (total - below) / (len(order) - n)) ** 2
+    return values > order[np.argmax(between)]
+
+
 def main_text(html: str | None) -> str:
     """The lines of the content region, joined by line breaks; empty if the page has none."""
     reader = LineReader()
     reader.feed(html or "")
     reader.close()
     reader.end_line()
-    lines = reader.lines
+    elements = reader.elements
+    aside = set_aside(elements, reader.lines)
+    lines = [line for line, out in zip(reader.lines, aside) if not out]
     if not lines:
         return ""
-    tags = np.diff([0, *(line[1] for line in lines)])
-    ratios = smoothed(np.array([len(line[0]) for line in lines]) / np.maximum(tags, 1))
-    aside = np.array(reader.set_aside())
-    if aside.all():
-        return ""
-    # The cluster: lines whose ratio is at least the mean less one deviation, of those that may be content.
-    own = ratios[~aside]
-    cluster = [line[:3] for line, ratio, out in zip(lines, ratios, aside) if not out and ratio >= own.mean() - own.std()]
-    held: Counter[int] = Counter()
-    for text, _, around in cluster:
-        for number in around:
-            held[number] += len(text)
-    most = sum(len(line[0]) for line in cluster)
-    articles = [n for n in held if reader.regions[n] in ("article", "main") and 2 * held[n] > most]
-    region = min(articles) if articles else max((n for n in held if held[n] == most), default=None)
-    if region is None:
-        return "\n".join(line[0] for line, out in zip(lines, aside) if not out)
-    # A headline or lead can stand beside the region, directly in the element around it.
-    path = next(around for _, _, around in cluster if region in around)
-    beside = None if articles else path[: path.index(region)]
-    return "\n".join(text for (text, _, around, *_), out in zip(lines, aside) if (region in around or around == beside) and not out)
+    held = held_text(elements, lines, [True] * len(lines))
+    article = next((n for n, e in enumerate(elements) if e[1] in ARTICLES and 2 * held[n] > held[0]), None)
+    if article is not None:
+        inside = inherited(elements, lambda n, _: n == article)
+        return "\n".join(text for text, _, at, _ in lines if inside[at])
+    ratios = np.log([len(text) / max(tags, 1) for text, tags, *_ in lines])
+    content = high_cluster(smoothed(ratios), np.log(LEAST_CONTRAST))
+    held = held_text(elements, lines, content.tolist())
+    # A paragraph is an element of its own; what counts is the one around it.
+    around = lambda at: elements[at][0] if elements[at][1] in PARAGRAPHS else at
+    return "\n".join(text for (text, _, at, linked), chosen in zip(lines, content) if chosen or held[around(at)] and 2 * linked < len(text))
 
 
 def extract_pages(df: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
