@@ -347,7 +347,7 @@ def number_rows(
         # At most one row per task of the sort: a proven small side.
         pieces = F.broadcast(pieces)
     joined = positioned.join(pieces, cond, "inner")
-    rn = (F.col("__before") + F.col("__i") - F.col("__first") + 1).cast("int")
+    rn = (F.col("__before") + F.col("__i") - F.col("__first") + 1).cast("long")
     return joined.withColumn(rn_col, rn).select(*df.columns, rn_col)
 
 

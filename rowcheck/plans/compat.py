@@ -65,7 +65,7 @@ def legacy_flat_split(spark: SparkSession, base_dir: str) -> DataFrame:
         any_false = any_false | (p == F.lit(False))
     invalid = df.filter(any_false)
     order = [F.col("EmpName").asc_nulls_first(), F.col("src_file").asc_nulls_first(), F.col("line_no").asc_nulls_first()]
-    numbered = number_rows(invalid, order, ["ContractExpDate"], "rnk")
+    numbered = number_rows(invalid, order, ["ContractExpDate"], "rnk").withColumn("rnk", F.col("rnk").cast("int"))
     per_number = numbered.groupBy("rnk").agg(*[F.count_if(p == F.lit(False)).alias(f"b{i}") for i, p in enumerate(preds)])
     pooled = F.concat_ws(
         ",",

@@ -70,7 +70,7 @@ def correction_packages(spark: SparkSession, base_dir: str) -> DataFrame:
     invalid = rows.split(records, record_rules()).invalid
     numbered = rows.number_rows(invalid, [F.col("EmpNo").asc_nulls_first(), "src_file", "line_no"], rn_col="row_no")
     package = F.floor((F.col("row_no") - 1) / PACKAGE_ROWS).cast("long") + 1
-    return numbered.select(package.alias("package_no"), F.col("row_no").cast("long").alias("row_no"), *RECORD_COLUMNS, "error")
+    return numbered.select(package.alias("package_no"), "row_no", *RECORD_COLUMNS, "error")
 
 
 CORRECTION_PACKAGES_SQL = f"""
@@ -91,16 +91,18 @@ def contract_repairs() -> dict[str, Column]:
 
 
 def replay_quarantine(quarantine: DataFrame, state_dir: str, repairs: dict[str, Column], rules: Sequence[Rule]) -> DataFrame:
-    """Repair the rows still held, check them again, and return them with ``still_broken``.
+    """Repair all rows held, check them again, and return them with ``still_broken``.
 
-    The first replay takes the rows of ``quarantine``; each later one takes those that
-    the one before still held. ``released_rows`` are thereby released once only.
+    Held are the rows of ``quarantine``, which came in since the last replay, and those that
+    the last replay did not release. ``released_rows`` are thereby released once only.
     ``still_broken`` joins the names of the broken rules by ','; it is '' for a released row.
     """
     spark = quarantine.sparkSession
     schema = T.StructType([*quarantine.schema.fields, T.StructField("still_broken", T.StringType())])
     last = _last_turn(spark, state_dir)
-    held = quarantine if last is None else _rows(spark, state_dir, schema, last).filter("still_broken <> ''").drop("still_broken")
+    held = quarantine
+    if last is not None:
+        held = held.unionByName(_rows(spark, state_dir, schema, last).filter("still_broken <> ''").drop("still_broken"))
     named = [rule.with_message(rule.name) for rule in rules]
     turn = 0 if last is None else last + 1
     _finish_run(held.withColumns(repairs).withColumn("still_broken", rows.error_text(named)), state_dir, turn)
@@ -114,9 +116,16 @@ def released_rows(spark: SparkSession, state_dir: str, schema: T.StructType) ->
 
 
 def quarantine_replay(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every quarantined contract row, repaired, with the rules it still breaks ('' for a released row)."""
-    quarantine = rows.invalid_rows(read_table(spark, base_dir, "emp_records").select(*RECORD_COLUMNS), record_rules())
-    return replay_quarantine(quarantine, run_dir(spark, "quarantine_replay"), contract_repairs(), record_rules())
+    """Every quarantined contract row, repaired, with the rules it still breaks ('' for a released row).
+
+    The run's table ``valid`` holds the rows that were valid from the start and those released.
+    """
+    out = run_dir(spark, "quarantine_replay")
+    sides = rows.split(read_table(spark, base_dir, "emp_records").select(*RECORD_COLUMNS), record_rules())
+    sides.valid.write.parquet(f"{out}/valid")
+    replayed = replay_quarantine(sides.invalid.drop("error"), f"{out}/replays", contract_repairs(), record_rules())
+    released_rows(spark, f"{out}/replays", sides.valid.schema).write.mode("append").parquet(f"{out}/valid")
+    return replayed
 
 
 QUARANTINE_REPLAY_SQL = rf"""
@@ -132,28 +141,30 @@ SELECT *, concat_ws(',', {", ".join(f"CASE WHEN {rule} THEN NULL ELSE 'r{k}' END
 """
 
 
-def merge_current_rows(landed: DataFrame, state_dir: str, key: str, newest_by: Sequence[str]) -> DataFrame:
-    """Merge valid rows of landed extracts into the stored table of each key's newest row; return that table.
+def merge_current_rows(landed: DataFrame, state_dir: str, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
+    """Merge rows of landed extracts into the stored table of each key's newest row; return that table.
 
     Newest is the greatest ``newest_by``, whatever was loaded first, so late and repeated
-    extracts replace no newer row. The maximum is taken before the shuffle as well, so a
-    key with very many rows stays small.
+    extracts replace no newer row. Each merge stores only the newest of the landed rows;
+    readers take the newest of all merges. The maximum is taken before the shuffle as well,
+    so a key with very many rows stays small.
     """
     spark = landed.sparkSession
-    columns = landed.columns
+    others = [c for c in landed.columns if c not in keys and c not in newest_by]
+
+    def newest(df: DataFrame) -> DataFrame:
+        found = df.dropna(subset=list(keys)).groupBy(*keys).agg(F.max(F.struct(*newest_by, *others)).alias("newest"))
+        return found.select(*[F.col(c) if c in keys else F.col(f"newest.{c}") for c in landed.columns])
+
     last = _last_turn(spark, state_dir)
-    known = landed if last is None else landed.unionByName(_rows(spark, state_dir, landed.schema, last))
-    ranked = F.struct(*newest_by, *[c for c in columns if c not in newest_by])
-    newest = known.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max(ranked).alias("newest"))
-    turn = 0 if last is None else last + 1
-    _finish_run(newest.select(*[F.col("newest")[c].alias(c) for c in columns]), state_dir, turn)
-    return _rows(spark, state_dir, landed.schema, turn)
+    _finish_run(newest(landed), state_dir, 0 if last is None else last + 1)
+    return newest(_rows(spark, state_dir, landed.schema))
 
 
 def current_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each employee number's valid contract row of the newest extract."""
     valid = rows.valid_rows(read_table(spark, base_dir, "emp_records").select(*RECORD_COLUMNS), record_rules())
-    return merge_current_rows(valid, run_dir(spark, "current_contracts"), "EmpNo", ["src_file", "line_no"])
+    return merge_current_rows(valid, run_dir(spark, "current_contracts"), ["EmpNo"], ["src_file", "line_no"])
 
 
 CURRENT_CONTRACTS_SQL = f"""

@@ -283,7 +283,7 @@ def row_number_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows numbered within each expiry-date text by name (NULL first), then file and line."""
     df = _records(spark, base_dir).select("src_file", "line_no", "ContractExpDate", "EmpName")
     order = [F.col("EmpName").asc_nulls_first(), F.col("src_file").asc_nulls_first(), F.col("line_no").asc_nulls_first()]
-    return rows.number_rows(df, order, ["ContractExpDate"], "rn")
+    return rows.number_rows(df, order, ["ContractExpDate"], "rn").withColumn("rn", F.col("rn").cast("int"))
 
 
 ROW_NUMBER_PARTITIONED_SQL = """
@@ -298,7 +298,7 @@ def row_number_global(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invalid rows numbered 1..n in one sequence by name (NULL first), then file and line."""
     invalid = rows.invalid_rows(_records(spark, base_dir), record_rules()).select("src_file", "line_no", "EmpName")
     order = [F.col("EmpName").asc_nulls_first(), F.col("src_file").asc_nulls_first(), F.col("line_no").asc_nulls_first()]
-    return rows.number_rows(invalid, order, (), "rn")
+    return rows.number_rows(invalid, order, (), "rn").withColumn("rn", F.col("rn").cast("int"))
 
 
 ROW_NUMBER_GLOBAL_SQL = f"""
