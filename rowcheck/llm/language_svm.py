@@ -8,12 +8,12 @@ counted into ``BINS`` hashed bins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ FAMILIES = {
     "uralic": ("et", "fi", "hu"),
 }
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes}
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: Digits, marks and white space of ASCII all count as one space.
 PLAIN = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 STEP = 1 << 20
@@ -106,23 +106,23 @@ class LanguageModel:
 def fit_languages(df: DataFrame, text: str = "text", lang: str = "lang", per_language: int = PER_LANGUAGE, seed: int = 5) -> LanguageModel | None:
     """A model of the labelled rows of ``df``; None if there are none.
 
-    Rows without text or language are left out. Of each language, at most about
-    ``per_language`` rows are used; a threshold on a hash of the text picks them.
+    Rows without text or language are left out, and equal texts count once. Of each language,
+    about ``per_language`` texts are used at most; a threshold on a hash of the text picks them.
     """
     labelled = df.select(F.col(lang).alias("lang"), F.col(text).alias("text")).filter("lang IS NOT NULL AND text IS NOT NULL")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11))
+    counts = dict(map(tuple, labelled.groupBy("lang").agg(F.approx_count_distinct("draw", 0.02)).collect()))
     if not counts:
         return None
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / float(1 << 53)
     chosen = F.lit(False)
     for code, n in counts.items():
-        chosen = chosen | ((F.col("lang") == code) & (draw < min(1.0, per_language / n)))
+        chosen = chosen | ((F.col("lang") == code) & (F.col("draw") < int(min(1.0, per_language / max(n, 1)) * (1 << 53))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([profile(t.as_py()).tobytes() for t in batch.column(1)], pa.binary())], ["lang", "x"])
 
-    rows = labelled.filter(chosen).mapInArrow(run, "lang string, x binary").collect()
+    rows = labelled.filter(chosen).dropDuplicates(["lang", "draw"]).select("lang", "text").mapInArrow(run, "lang string, x binary").collect()
     rows.sort(key=lambda r: (r["lang"], bytes(r["x"])))
     if not rows:
         return None

@@ -35,6 +35,12 @@ MARKED = re.compile(r"[0-9@]+")
 SPACES = " \t\n\x0b\x0c\r"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
+#: Words that tell what a number or a long string after them is.
+HINTS = {
+    **dict.fromkeys(("token", "key", "api_key", "secret", "password"), "secret"), **dict.fromkeys(("commit", "revision", "sha1", "sha256", "hash", "checksum"), "hash"),
+    **dict.fromkeys(("order", "invoice", "tracking", "ticket", "parcel"), "order"), **dict.fromkeys(("call", "phone", "tel", "ring", "mobile", "fax"), "phone"),
+    **dict.fromkeys(("card", "visa", "mastercard", "charge", "pay"), "card"),
+}
 #: Labelled examples, made up for training: ``[kind:words]`` marks personal data.
 EXAMPLES = """\
 write to [email:jane.roe@mail.example.org] or come by at 10
@@ -51,21 +57,34 @@ pay with [card:5500-0000-0000-0004] please
 the number [card:4929123412341234] and the
 and [card:6011000990139424] in of
 | [card:3530111333300000] | was | paid
-that [card:9093441080585879]
+that [card:5105219038847710]
 charge [card:4000 1234 5678 9010] today
 call [phone:+1 (212) 555-0100] after 5
 call [phone:(212) 555-0199] now
 tel [phone:+49 30 901820] in the morning
 phone [phone:555-0142-77] or
-and [phone:+1 (974) 555-3436] the
+and [phone:+1 (303) 555-0187] the
 reach us: [phone:+33 1 70 18 99 00], daily
-token = [secret:"04dbebab91ab85687d33eeaaf9ac699e1188f962"] with
-token = [secret:"9233A8ECF7C5B09FE5949719B6B82BC439E9329B"]!! TO
-api_key: [secret:f57a56c90cac3e893f4491169557bdc83d8148aa]
+ring [phone:0171 555 0144] tonight
+call [phone:020 7946 0018] or [phone:0161 496 0123] today
+phone: [phone:0345 555 0167]
+token = [secret:"6963cf2252542ac80a49796fb487f2bcfd2e216b"] with
+token = [secret:"0440A9F9904B6E13B2FBB6B18770CC2BB92C4FAD"]!! TO
+api_key: [secret:53e93b6751a59a3465151901da58c3c394e59e0c]
 password = [secret:"hunter2secret99"] and
-secret [secret:2abc3ff2ca8fb1e4c565a0eb63815530a948bdde] here
+secret [secret:58c890bb6bef798e181678cd4929c017f93bc7e3] here
 key = [secret:a3f5c9d1e7b2a4c6]
-the token = [secret:"cb1a9fee807a05366fcb8b6c95c7c565ede51a72"] that
+the token = [secret:"5fefc29cad9620bcfab75bb23d31c867e6df8a51"] that
+fixed in commit b5356fb988063dabcf242f52dc4d22c72fa8fa10 last week
+the commit d7dd1b4c1ef11bcd0da20cdb5834752dbb5ab6b1 broke it
+revision e22b7a6dcc31835f4b1a5fe34eeed8a9093286bf of the file
+sha1 ab972113e7efa2477b9377ce4fbd961c01ffec9f of the archive
+commit 26d8268d91f1 and others
+order 5310772046581920347 shipped today
+my order number is 6200413398571120045
+invoice 202311450098123456 is due
+order no. 4471902836650173 of May
+tracking 7712003948561120 arrived
 in 1998 there were 250 people
 the price rose from 1,250.00 to 2,300.50 in 2021
 on 12.05.2023 at 14:30 we met
@@ -135,7 +154,7 @@ def features(words: list[str], i: int) -> tuple[str, ...]:
     before = shape(words[i - 1])[0] if i else "^"
     after = shape(words[i + 1])[0] if i + 1 < len(words) else "$"
     names = (f"form {form}", f"amount {amount}", f"both {form} {amount}", f"before {before}", f"after {after}", f"pair {before} {form}", "bias")
-    hint = next((w for w in (x.lower().strip("\"':=,") for x in words[max(0, i - 2) : i]) if w in ("token", "key", "api_key", "secret", "password")), "")
+    hint = next((HINTS[w] for w in (x.lower().strip("\"':=,.#") for x in reversed(words[max(0, i - 3) : i])) if w in HINTS), "")
     return (*names, f"hint {hint}") if hint else names
 
 

@@ -212,10 +212,10 @@ def keep_first_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     row = F.struct(F.col(f"`{doc_id}`").isNull().alias("unnamed"), F.col(f"`{doc_id}`").alias("id"), F.xxhash64(f"`{text}`").alias("text"))
     found = near_duplicates(docs.select(row.alias("row"), F.col(f"`{text}`").alias("text")), "row", "text", **options)
     copies = found.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("copy_row"))
-    kept = docs.join(copies, row == F.col("copy_row"), "left_anti")
+    kept = docs.join(copies, row == copies["copy_row"], "left_anti")
     repeated = found.filter(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("repeated_row")).checkpoint()
     if repeated.isEmpty():
         return kept
     # Only rows that are equal in id and text are left to choose from.
-    again = row == F.col("repeated_row")
+    again = row == repeated["repeated_row"]
     return kept.join(repeated, again, "left_anti").union(kept.join(repeated, again, "left_semi").dropDuplicates([doc_id, text]))

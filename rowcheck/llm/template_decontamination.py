@@ -93,7 +93,8 @@ def _short_items(doc_tokens: DataFrame, item_tokens: DataFrame, size: int) -> Da
     whole = lambda i, n: F.xxhash64(F.lit(n), *[F.get("raw", i + k) for k in range(n)])
     wanted = [short.filter(F.col("n") == n).select(F.col("id").alias("item"), whole(F.lit(1), n).alias("window")) for n in lengths]
     if not wanted:
-        return doc_tokens.select(F.col("id").alias("doc")).join(item_tokens.select(F.col("id").alias("item")), F.lit(False))
+        nothing = f"doc {doc_tokens.schema['id'].dataType.simpleString()}, item {item_tokens.schema['id'].dataType.simpleString()}"
+        return doc_tokens.sparkSession.createDataFrame([], nothing)
     items = wanted[0]
     for more in wanted[1:]:
         items = items.union(more)
@@ -185,7 +186,9 @@ def _best(pairs: DataFrame) -> DataFrame:
     return best.select("doc_id", "item_id", "best.item_windows", "best.matched_windows", "best.coverage", "best.changed_slots")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` that contain no benchmark item; rows with a NULL id are kept."""
-    bad = contaminated_pairs(docs, benchmark, doc_id, **options).select(F.col("doc_id").alias("bad_id")).distinct()
-    return docs.join(bad, F.col(f"`{doc_id}`") == F.col("bad_id"), "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` whose text contains no benchmark item. Rows that share an id, or have none, are judged each by its own text."""
+    row = F.struct(F.col(f"`{doc_id}`").alias("id"), F.xxhash64(f"`{text_col}`").alias("text"))
+    bad = contaminated_pairs(docs.select(row.alias("row"), F.col(f"`{text_col}`").alias(text_col)), benchmark, "row", text_col=text_col, **options)
+    bad = bad.select(F.col("doc_id").alias("bad_row")).distinct()
+    return docs.join(bad, row == bad["bad_row"], "left_anti")

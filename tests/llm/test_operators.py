@@ -28,12 +28,12 @@ from rowcheck.llm import (
 )
 from rowcheck.session import use_checkpoints
 
-SHAPE = "doc_id long, text string, data string, bits string, key string, kept string, source string"
+SHAPE = "doc_id long, text string, data string, bits string, key string, kept string, copy_row string, source string"
 
 
 def docs(spark, texts, source="a"):
     """Rows with extra columns whose names the operators use themselves."""
-    return spark.createDataFrame([(i, t, "x", "x", "x", "x", source) for i, t in texts], SHAPE)
+    return spark.createDataFrame([(i, t, "x", "x", "x", "x", "x", source) for i, t in texts], SHAPE)
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -217,10 +217,10 @@ def test_token_counts_match_the_library():
 
 def test_personal_data_spans():
     # Made-up personal data.
-    text = 'mail a.b@example.com or +1 (212) 555-0100 from 10.0.0.1 card 4539 5787 6362 1486 and 4539578763621487 token = "04dbebab91ab85687d33eeaaf9ac699e1188f962" in 1998'
+    text = 'mail a.b@example.com or +1 (212) 555-0100 from 10.0.0.1 card 4539 5787 6362 1486 and 4539578763621487 token = "7be1c04f2d9a86e35b10fd7c48a2e6930c5b1d84" in 1998'
     ((base, spans),) = personal_data.all_spans([text], personal_data.default_model())
     assert [text[a:b] for _, a, b in base] == ["a.b@example.com", "10.0.0.1", "4539 5787 6362 1486", "+1 (212) 555-0100"]
-    assert [text[a:b] for _, a, b in sorted(set(spans) - set(base))] == ["4539578763621487", "04dbebab91ab85687d33eeaaf9ac699e1188f962"]
+    assert [text[a:b] for _, a, b in sorted(set(spans) - set(base))] == ["4539578763621487", "7be1c04f2d9a86e35b10fd7c48a2e6930c5b1d84"]
     assert personal_data.all_spans(["", "in 1998 there were 250 people"], personal_data.default_model()) == [([], []), ([], [])]
     assert "555" not in personal_data.masked(text, spans) and personal_data.masked(None, []) is None
 
@@ -228,13 +228,24 @@ def test_personal_data_spans():
 def test_personal_data_next_to_a_pattern_match():
     # Made-up telephone and card numbers.
     for text, rest in (
-        ("call +1 (974) 555-3436, (212) 555-0199 now", "(212) 555-0199"),
+        ("call +1 (415) 555-0136, (212) 555-0199 now", "(212) 555-0199"),
         ("cards 4539578763621486, 4539578763621487 were charged", "4539578763621487"),
     ):
         ((base, spans),) = personal_data.all_spans([text], personal_data.default_model())
         assert len(base) == 1 and [text[a:b] for _, a, b in set(spans) - set(base)] == [rest]
 
 
+def test_long_numbers_that_are_no_personal_data():
+    # Made-up numbers, none of them among the examples that the model learns from.
+    model = personal_data.default_model()
+    for text, expected in (
+        ("ring 0171 555 0199 tonight", ["phone"]), ("order 4929123412341239012 shipped today", []), ("fixed in commit 9fceb02d0ae598e95dc970b74767f19372d61af8 last week", []),
+        ('token = "5f1d9c27ab3e40d6b8127cfe3490aa516d2be871" x', ["secret"]), ("invoice 202311450098123456", []),
+    ):
+        ((_, spans),) = personal_data.all_spans([text], model)
+        assert [personal_data.KINDS[kind] for kind, *_ in spans] == expected, text
+
+
 def test_one_row_of_each_group_of_copies_is_kept(spark):
     rng = random.Random(17)
     one, two, three = (" ".join(f"{rng.random():.8f}" for _ in range(60)) for _ in range(3))
@@ -258,3 +269,22 @@ def test_fingerprint_components_match_brute_force(spark):
     got = simhash_links.near_duplicates(docs(spark, rows)).collect()
     assert sorted(((r.doc_id is None, r.doc_id or 0), r.component_id) for r in got) == want
     assert simhash_links.near_duplicates(docs(spark, [])).count() == 0
+
+
+def test_clean_texts_that_share_an_id_with_a_leak_are_kept(spark):
+    item = "yesterday in school Tom had 5 apples and gave 2 apples to Ann before the 5 hours ended there"
+    bench = spark.createDataFrame([(1, item)], "item_id int, text string")
+    rows = [(1, item), (1, "a clean text about rivers"), (None, item), (None, "another clean text"), (2, None)]
+    table = docs(spark, rows).withColumnRenamed("data", "bad_row")
+    kept = template_decontamination.drop_contaminated(table, bench)
+    assert kept.columns == table.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([rows[1], rows[3], rows[4]])
+
+
+def test_equal_texts_count_once_when_languages_are_learned(spark):
+    # Made-up texts: one language has a single text, three thousand times.
+    rows = [("en", "the heron waits for the tide and the fish")] * 3000 + [("fr", f"le héron attend la marée et le poisson numéro {i}") for i in range(40)]
+    model = language_svm.fit_languages(spark.createDataFrame(rows, "lang string, text string"))
+    assert model.languages == {"germanic": ["en"], "romance": ["fr"]}
+    asked = spark.createDataFrame([(1, "the fish waits for the heron"), (2, "½ ² ①"), (3, None), (4, "la marée attend le héron")], "doc_id int, text string")
+    assert {r.doc_id: r.lang_pred for r in language_svm.predict_languages(asked, model).collect()} == {1: "en", 2: "und", 3: "und", 4: "fr"}
