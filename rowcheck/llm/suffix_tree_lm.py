@@ -7,25 +7,34 @@ distribution diverges enough from that of the context one byte shorter. A state'
 distribution is smoothed with its parent's (Witten and Bell, 1991), and a byte is
 scored at the longest state that is a suffix of what stands before it.
 
-Counts come from all training texts. The tree is sent to every task: a state has at
-least the share ``MIN_SHARE`` of all positions, so it has at most ``DEPTH /
-MIN_SHARE`` states at any corpus size.
+Counts come from all training texts, and every context that occurs ``MIN_COUNT`` times can
+become a state, so the tree grows with the corpus. It is kept as a table. Scoring reads it
+in blocks of about ``BLOCK`` rows at most: a state and all that are shorter by leading bytes
+share their last two bytes, so a block of such endings scores its positions alone. Each block
+is sent to every task for one pass over the texts; small trees need a single pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowcheck.session import run_dir
+
 DEPTH = 6
-MIN_SHARE = 4e-6
+#: Occurrences of a context that can become a state, and rows of the tree that are sent out at once.
+MIN_COUNT = 100
+BLOCK = 4_000_000
+#: How much the shorter state counts in smoothing, in observations for each next byte that a state has seen.
+TRUST = 3
 #: Least gain of a state over its parent, in nats for each next byte it has seen.
-MIN_GAIN = 2.0
+MIN_GAIN = 1.0
 #: Words of at least this share of all tokens are looked up in the tasks, others by join; there are at most 1 / FREQUENT of them.
 FREQUENT = 1e-6
 END = 10
@@ -41,11 +50,19 @@ def normal_form(text: str | None) -> bytes:
 
 
 def grams(data: bytes) -> np.ndarray:
-    """For each byte of whole texts in normal form: the ``DEPTH`` bytes before it and itself, packed. End marks stand before the first."""
+    """For each byte of whole texts in normal form: the ``DEPTH`` bytes before it and itself, packed. End marks stand before each text."""
     symbols = np.frombuffer(bytes([END]) * DEPTH + data, np.uint8).astype(np.uint64)
     packed = np.zeros(len(data), np.uint64)
     for k in range(DEPTH + 1):
         packed = packed << SLOT | symbols[k : k + len(data)]
+    starts = np.append(0, np.flatnonzero(symbols[DEPTH:-1] == END) + 1) if data else np.zeros(0, np.int64)
+    for k in range(DEPTH):
+        # The k-th byte of a text has k bytes of it before; what stands before those is another text's.
+        at = starts + k
+        at = at[at < np.append(starts[1:], len(data))]
+        own = np.uint64((1 << 8 * (k + 1)) - 1)
+        ends = np.uint64(int.from_bytes(bytes([END]) * (DEPTH - k) + bytes(k + 1), "big"))
+        packed[at] = packed[at] & own | ends
     return packed
 
 
@@ -131,7 +148,7 @@ class SuffixTree:
             own = own[np.argsort(keys[own])]
             key, n = keys[own].astype(np.uint64), counts[own].astype(float)
             states, place = np.unique(key >> SLOT, return_inverse=True)
-            seen, total = np.bincount(place, minlength=len(states)), np.bincount(place, n, len(states))
+            seen, total = TRUST * np.bincount(place, minlength=len(states)), np.bincount(place, n, len(states))
             parent = 10.0 ** self.log10(key, k - 1) if len(key) else np.zeros(0)
             self.levels.append((states, np.log10(seen / (seen + total)), key, np.log10((n + seen[place] * parent) / (total + seen)[place])))
 
@@ -154,15 +171,17 @@ class SuffixTree:
         return score
 
 
-def fit_tree(df: DataFrame, text: str = "text", min_share: float = MIN_SHARE, min_gain: float = MIN_GAIN) -> SuffixTree:
-    """The suffix tree of all texts of ``df``."""
+def fit_tree(df: DataFrame, text: str = "text", min_count: int = MIN_COUNT, min_gain: float = MIN_GAIN) -> DataFrame:
+    """The suffix tree of all texts of ``df``: rows (k, key, n, ending), where a state of k bytes is followed n times by the last byte of ``key``.
+
+    ``ending`` holds the state's last two bytes; it is NULL for shorter states.
+    """
     counts = _counted(df, text, lambda data: grams(data).view(np.int64))
     suffix = lambda k: F.col("key").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1))
     by_length = counts.select("n", F.explode(F.array(*[F.struct(F.lit(k).alias("k"), suffix(k).alias("key")) for k in range(DEPTH + 1)])).alias("g"))
     every = by_length.groupBy("g.k", "g.key").agg(F.sum("n").alias("n")).withColumn("state", F.shiftright("key", 8))
     totals = every.groupBy("k", "state").agg(F.sum("n").alias("total"), F.count("*").alias("seen"))
-    positions = F.broadcast(every.filter("k = 0").agg((F.sum("n") * min_share).alias("least")))
-    frequent = every.join(totals, ["k", "state"]).join(positions).filter("k = 0 OR total >= least").drop("least").checkpoint()
+    frequent = every.join(totals.filter((F.col("k") == 0) | (F.col("total") >= min_count)), ["k", "state"]).checkpoint()
     shorter = frequent.select((F.col("k") + 1).alias("k"), F.col("key").alias("short"), (F.col("n") / F.col("total")).alias("parent"))
     mask = F.element_at(F.array(*[F.lit((1 << 8 * k) - 1) for k in range(1, DEPTH + 1)]), F.greatest("k", F.lit(1)))
     gains = (
@@ -170,37 +189,72 @@ def fit_tree(df: DataFrame, text: str = "text", min_share: float = MIN_SHARE, mi
         .groupBy("k", "state").agg(F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("parent"))).alias("gain"), F.count("*").alias("seen"))
     )
     states = gains.filter(F.col("gain") >= min_gain * F.col("seen")).select("k", "state")
-    kept = frequent.join(states, ["k", "state"], "left_semi").select("k", "key", "n").union(frequent.filter("k = 0").select("k", "key", "n")).toArrow()
-    return SuffixTree(*[kept[name].to_numpy().astype(np.int64) for name in ("k", "key", "n")])
+    kept = frequent.join(states, ["k", "state"], "left_semi").select("k", "key", "n").union(frequent.filter("k = 0").select("k", "key", "n"))
+    return kept.withColumn("ending", F.when(F.col("k") >= 2, F.shiftright("key", 8).bitwiseAND(0xFFFF))).checkpoint()
+
+
+def block_ranges(tree: DataFrame, block: int = BLOCK) -> list[tuple[int, int]]:
+    """First and last ending of the blocks that the tree is read in."""
+    cuts, first, held = [], 0, 0
+    for ending, n in sorted(map(tuple, tree.filter("ending IS NOT NULL").groupBy("ending").count().collect())):
+        if held and held + n > block:
+            cuts.append((first, ending - 1))
+            first, held = ending, 0
+        held += n
+    return [*cuts, (first, 0xFFFF)]
+
 
+def tree_block(tree: DataFrame, first: int = 0, last: int = 0xFFFF) -> SuffixTree:
+    """The states with these endings and all states of fewer than two bytes."""
+    rows = tree.filter(F.col("ending").isNull() | F.col("ending").between(first, last)).toArrow()
+    return SuffixTree(*[rows[name].to_numpy().astype(np.int64) for name in ("k", "key", "n")])
 
-def score_texts(df: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+
+def in_block(tree: SuffixTree, grams: np.ndarray, first: int, last: int) -> np.ndarray:
+    """The log10 probability of each gram's last byte, 0 for grams whose context ends outside the tree's block."""
+    ending = grams >> SLOT & np.uint64(0xFFFF)
+    own = (ending >= first) & (ending <= last)
+    scores = np.zeros(len(grams))
+    scores[own] = tree.log10(grams[own])
+    return scores
+
+
+def score_texts(
+    df: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text", min_count: int = MIN_COUNT, min_gain: float = MIN_GAIN, block: int = BLOCK
+) -> DataFrame:
     """Scores all rows of ``df`` with what the rows where ``training`` is true teach.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
     Tokens are the words and one end for each text. ``base_score`` adds up log10((c +
     1) / (N + 1 * (V + 1))) for a token that occurs c times among the N training tokens,
     V of them distinct; ``score`` is the tree's log10 probability. NULL texts count as
-    empty, and a condition that is NULL as false.
+    empty, and a condition that is NULL as false. A tree of more than ``block`` rows takes
+    more than one pass over the texts, which are then kept in the shared folder.
     """
     trains = F.coalesce(training, F.lit(False))
     taught = df.filter(trains)
-    tree = fit_tree(taught, text)
+    tree = fit_tree(taught, text, min_count, min_gain)
+    ranges = block_ranges(tree, block)
     words = _counted(taught, text, lambda data: word_hashes(data)[0]).checkpoint()
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = words.filter(F.col("n") >= max(total * FREQUENT, 1)).toArrow().sort_by("key")
     context = df.sparkSession.sparkContext
-    shared = context.broadcast((tree, common["key"].to_numpy(), np.log10(common["n"].to_numpy() + 1.0)))
+    numbered = df.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), (~trains).alias("held_out"))
+    if len(ranges) > 1:
+        # Every pass must find the same rows under the same numbers.
+        folder = run_dir(df.sparkSession, "texts")
+        numbered.write.option("compression", "zstd").parquet(folder)
+        numbered = df.sparkSession.read.parquet(folder)
+    shared = context.broadcast(((*ranges[0], tree_block(tree, *ranges[0])), common["key"].to_numpy(), np.log10(common["n"].to_numpy() + 1.0)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, keys, logs = shared.value
-        row = TaskContext.get().partitionId() << 33
+        (low, high, tree), keys, logs = shared.value
         for batch in batches:
-            for first, last, data, ends in slices(batch.column(1)):
+            for first, last, data, ends in slices(batch.column(2)):
                 n = last - first
                 gram, place = np.unique(grams(data), return_inverse=True)
                 owner = np.repeat(np.arange(n), np.diff(ends, prepend=0))
-                score = np.bincount(owner, tree.log10(gram)[place], n)
+                score = np.bincount(owner, in_block(tree, gram, low, high)[place], n)
                 token, at = word_hashes(data)
                 owner = owner[at]
                 found = np.minimum(np.searchsorted(keys, token), len(keys) - 1) if len(keys) else np.zeros(len(token), np.int64)
@@ -211,17 +265,34 @@ def score_texts(df: DataFrame, training: Column, doc_id: str = "doc_id", text: s
                 edges = np.searchsorted(owner[rare], np.arange(n + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.arange(row, row + n)), batch.column(0).slice(first, n), batch.column(2).slice(first, n), pa.array(np.bincount(owner, minlength=n)),
+                        *[batch.column(k).slice(first, n) for k in (0, 1, 3)], pa.array(np.bincount(owner, minlength=n)),
                         pa.array(np.bincount(owner[known], minlength=n)), pa.array(base), pa.array(score), pa.ListArray.from_arrays(pa.array(edges), pa.array(token[rare])),
                     ],
                     ["row", "doc_id", "held_out", "n_tokens", "n_common", "common_score", "score", "rare"],
                 )
-                row += n
+
+    def more(block: Broadcast) -> DataFrame:
+        """The scores that a further block of the tree adds."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            low, high, tree = block.value
+            for batch in batches:
+                for first, last, data, ends in slices(batch.column(1)):
+                    gram, place = np.unique(grams(data), return_inverse=True)
+                    owner = np.repeat(np.arange(last - first), np.diff(ends, prepend=0))
+                    score = np.bincount(owner, in_block(tree, gram, low, high)[place], last - first)
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(score)], ["row", "more"])
+
+        return numbered.select("row", "text").mapInArrow(run, "row bigint, more double").checkpoint()
 
     id_type = df.schema[doc_id].dataType.simpleString()
-    scored = df.select(F.col(doc_id), F.col(text), (~trains).alias("held_out")).mapInArrow(
+    scored = numbered.mapInArrow(
         run, f"row bigint, doc_id {id_type}, held_out boolean, n_tokens bigint, n_common bigint, common_score double, score double, rare array<bigint>"
     ).checkpoint()
+    further = [more(context.broadcast((*ends, tree_block(tree, *ends)))) for ends in ranges[1:]]
+    if further:
+        added = reduce(DataFrame.union, further).groupBy("row").agg(F.sum("more").alias("more"))
+        scored = scored.join(added, "row").withColumn("score", F.col("score") + F.col("more")).drop("more")
     uncommon = (
         scored.select("row", F.explode("rare").alias("key")).join(words, "key")
         .groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_score"))

@@ -131,12 +131,51 @@ def test_single_word_scores_match_counts_and_the_tree_is_a_distribution(spark):
         row = by_id[i]
         assert (row.n_tokens, row.n_known, row.train_tokens, row.held_out) == (len(own), sum(counts[w] > 0 for w in own), total, is_held(i))
         assert row.base_score == pytest.approx(sum(np.log10((counts[w] + 1) / (total + distinct + 1)) for w in own))
-    tree = suffix_tree_lm.fit_tree(docs(spark, rows))
+    tree = suffix_tree_lm.tree_block(suffix_tree_lm.fit_tree(docs(spark, rows), min_count=3))
     for before in (b"the ca", b"\n\n\n\n\n\n", b"zzzzzz"):
         grams = np.array([int.from_bytes(before + bytes([b]), "big") for b in range(256)], np.uint64)
         assert (10 ** tree.log10(grams)).sum() == pytest.approx(1.0, abs=1e-6)
 
 
+def tree_by_hand(texts, min_count, min_gain):
+    """A function that gives the log10 probability of a text under the suffix tree of ``texts``."""
+    depth, followed = suffix_tree_lm.DEPTH, {}
+    places = lambda data: ((b"\n" * depth + data)[i : i + depth + 1] for i in range(len(data)))
+    for text in texts:
+        for gram in places(suffix_tree_lm.normal_form(text)):
+            for k in range(depth + 1):
+                followed.setdefault(gram[depth - k : depth], Counter())[gram[depth]] += 1
+
+    def is_state(context):
+        own, shorter = followed.get(context, Counter()), followed.get(context[1:], Counter())
+        total, parent = sum(own.values()), sum(shorter.values())
+        gain = sum(n * np.log(n / total / (shorter[b] / parent)) for b, n in own.items())
+        return total >= min_count and gain >= min_gain * len(own)
+
+    def probability(context, byte):
+        if not context:
+            return (followed[b""][byte] + 1) / (sum(followed[b""].values()) + 256)
+        shorter = probability(context[1:], byte)
+        if context not in followed or not is_state(context):
+            return shorter
+        weight = suffix_tree_lm.TRUST * len(followed[context])
+        return (followed[context][byte] + weight * shorter) / (sum(followed[context].values()) + weight)
+
+    return lambda text: sum(np.log10(probability(gram[:depth], gram[depth])) for gram in places(suffix_tree_lm.normal_form(text)))
+
+
+def test_tree_scores_match_a_tree_built_by_hand(spark):
+    rng = random.Random(6)
+    words = ["the", "cat", "sat", "on", "mat", "matter", "été"]
+    rows = [(i, " ".join(rng.choice(words) for _ in range(rng.randint(0, 30)))) for i in range(60)] + [(900, None), (901, "unseen words")]
+    by_hand = tree_by_hand([t for i, t in rows if i % 3], 5, 0.3)
+    # One pass with the whole tree, and many passes with a few endings each.
+    for block in (10_000, 60):
+        scored = suffix_tree_lm.score_texts(docs(spark, rows).repartition(3), F.col("doc_id") % 3 > 0, min_count=5, min_gain=0.3, block=block).collect()
+        assert {r.doc_id: r.score for r in scored} == pytest.approx({i: by_hand(t) for i, t in rows}, rel=1e-6)
+    assert suffix_tree_lm.score_texts(docs(spark, []), F.lit(True)).collect() == []
+
+
 def test_quality_measures_match_brute_force(spark):
     rng = random.Random(7)
     rows = [(i, "".join(rng.choice(["a ", "b ", "c\n", "# ", "dd ", "\n", "\t"]) for _ in range(rng.randint(0, 60)))) for i in range(80)] + ODD[1:]
