@@ -7,9 +7,9 @@ distribution diverges enough from that of the context one byte shorter. A state'
 distribution is smoothed with its parent's (Witten and Bell, 1991), and a byte is
 scored at the longest state that is a suffix of what stands before it.
 
-Counts come from all training texts, and every context that occurs ``MIN_COUNT`` times can
-become a state, so the tree grows with the corpus. It is kept as a table. Scoring reads it
-in blocks of about ``BLOCK`` rows at most: a state and all that are shorter by leading bytes
+Counts come from all training texts. How often a context must occur to become a state rises
+only with the square root of the corpus, so the tree grows with it. It is kept as a table,
+and scoring reads it in blocks of about ``BLOCK`` rows at most: a state and all that are shorter by leading bytes
 share their last two bytes, so a block of such endings scores its positions alone. Each block
 is sent to every task for one pass over the texts; small trees need a single pass.
 """
@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 from rowcheck.session import run_dir
 
 DEPTH = 6
-#: Occurrences of a context that can become a state, and rows of the tree that are sent out at once.
-MIN_COUNT = 100
-BLOCK = 4_000_000
+#: Occurrences that a context needs to become a state, as a share of the square root of all positions.
+ROOT_SHARE = 0.01
+#: Rows of the tree that are sent out at once.
+BLOCK = 3_000_000
 #: How much the shorter state counts in smoothing, in observations for each next byte that a state has seen.
 TRUST = 3
 #: Least gain of a state over its parent, in nats for each next byte it has seen.
@@ -171,17 +172,20 @@ class SuffixTree:
         return score
 
 
-def fit_tree(df: DataFrame, text: str = "text", min_count: int = MIN_COUNT, min_gain: float = MIN_GAIN) -> DataFrame:
+def fit_tree(df: DataFrame, text: str = "text", min_count: int | None = None, min_gain: float = MIN_GAIN) -> DataFrame:
     """The suffix tree of all texts of ``df``: rows (k, key, n, ending), where a state of k bytes is followed n times by the last byte of ``key``.
 
-    ``ending`` holds the state's last two bytes; it is NULL for shorter states.
+    ``ending`` holds the state's last two bytes; it is NULL for shorter states. ``min_count``
+    is how often a state occurs at least; by default the corpus decides.
     """
     counts = _counted(df, text, lambda data: grams(data).view(np.int64))
     suffix = lambda k: F.col("key").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1))
     by_length = counts.select("n", F.explode(F.array(*[F.struct(F.lit(k).alias("k"), suffix(k).alias("key")) for k in range(DEPTH + 1)])).alias("g"))
     every = by_length.groupBy("g.k", "g.key").agg(F.sum("n").alias("n")).withColumn("state", F.shiftright("key", 8))
     totals = every.groupBy("k", "state").agg(F.sum("n").alias("total"), F.count("*").alias("seen"))
-    frequent = every.join(totals.filter((F.col("k") == 0) | (F.col("total") >= min_count)), ["k", "state"]).checkpoint()
+    # A table of one row.
+    positions = F.broadcast(every.filter("k = 0").agg((F.sqrt(F.sum("n")) * ROOT_SHARE if min_count is None else F.lit(min_count)).alias("least")))
+    frequent = every.join(totals, ["k", "state"]).join(positions).filter("k = 0 OR total >= least").drop("least").checkpoint()
     shorter = frequent.select((F.col("k") + 1).alias("k"), F.col("key").alias("short"), (F.col("n") / F.col("total")).alias("parent"))
     mask = F.element_at(F.array(*[F.lit((1 << 8 * k) - 1) for k in range(1, DEPTH + 1)]), F.greatest("k", F.lit(1)))
     gains = (
@@ -220,7 +224,7 @@ def in_block(tree: SuffixTree, grams: np.ndarray, first: int, last: int) -> np.n
 
 
 def score_texts(
-    df: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text", min_count: int = MIN_COUNT, min_gain: float = MIN_GAIN, block: int = BLOCK
+    df: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text", min_count: int | None = None, min_gain: float = MIN_GAIN, block: int = BLOCK
 ) -> DataFrame:
     """Scores all rows of ``df`` with what the rows where ``training`` is true teach.
 
