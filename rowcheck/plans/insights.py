@@ -257,3 +257,47 @@ def check_history(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = f"{run_dir(spark, 'check_history')}/metrics"
     store_metrics(read_table(spark, base_dir, "emp_records"), folder)
     return metrics_by_range(spark.read.parquet(folder))
+
+
+#: Extracts before and after one that show what is usual for it.
+NEIGHBOURS = 10
+
+
+def unusual_shares(shares: DataFrame, file: str, names: list[str], neighbours: int = NEIGHBOURS) -> DataFrame:
+    """Per file and name: the file's share, the median of its neighbours' shares, their median distance from it, and whether the file leaves that range.
+
+    ``shares`` has one row per file with one share for each name. Files are numbered by a
+    distributed sort and meet only the ``neighbours`` before and after them, so any number
+    of files is spread over tasks, and a late file changes its neighbours' rows alone.
+    """
+    middle = lambda values: (F.get(F.array_sort(values), F.floor((F.size(values) - 1) / 2)) + F.get(F.array_sort(values), F.floor(F.size(values) / 2))) / 2
+    placed = rows.number_rows(shares.select(file, F.array(*names).alias("own")), [file], [], "place")
+    steps = F.array(*[F.lit(k) for k in range(-neighbours, neighbours + 1) if k])
+    near = placed.select(F.explode(F.transform(steps, lambda k: F.col("place") + k)).alias("place"), F.col("own").alias("other"))
+    around = near.groupBy("place").agg(F.collect_list("other").alias("others"))
+    each = F.posexplode(F.array(*[F.lit(name) for name in names])).alias("at", "rule")
+    joined = placed.join(around, "place", "left").select("*", each).withColumn("compliance", F.get("own", F.col("at")))
+    others = joined.withColumn("others", F.transform("others", lambda other: F.get(other, F.col("at")))).withColumn("usual", middle("others"))
+    spread = others.withColumn("spread", middle(F.transform("others", lambda other: F.abs(other - F.col("usual")))))
+    is_anomaly = F.coalesce(F.abs(F.col("compliance") - F.col("usual")) > 5 * F.col("spread") + 0.01, F.lit(False))
+    return spread.select(file, "rule", "compliance", "usual", "spread", is_anomaly.alias("is_anomaly"))
+
+
+def compliance_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extracts whose share of rows keeping a contract rule leaves the range usual for the extracts around them."""
+    rules = record_rules()
+    kept = [F.count_if(~rows.broken(rule.predicate(), "fail")) / F.count(F.lit(1)) for rule in rules]
+    by_file = read_table(spark, base_dir, "emp_records").groupBy("src_file").agg(*[share.alias(rule.name) for share, rule in zip(kept, rules)])
+    return unusual_shares(by_file, "src_file", [rule.name for rule in rules])
+
+
+COMPLIANCE_ANOMALIES_SQL = f"""
+WITH s AS (
+  SELECT src_file, row_number() OVER (ORDER BY src_file) AS place, unnest([{", ".join(f"struct_pack(rule := 'r{k}', share := count(*) FILTER (WHERE {rule}) / count(*))" for k, rule in enumerate(RULE_SQL, 1))}], recursive := true)
+  FROM emp_records GROUP BY src_file),
+u AS (
+  SELECT a.src_file, a.rule, a.share, median(b.share) AS usual, list(b.share) AS others
+  FROM s a LEFT JOIN s b ON a.rule = b.rule AND a.place <> b.place AND abs(a.place - b.place) <= {NEIGHBOURS} GROUP BY ALL),
+d AS (SELECT *, list_median(list_transform(others, lambda x: abs(x - usual))) AS spread FROM u)
+SELECT src_file, rule, share AS compliance, usual, spread, coalesce(abs(share - usual) > 5 * spread + 0.01, false) AS is_anomaly FROM d
+"""

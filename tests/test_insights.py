@@ -25,6 +25,7 @@ JOBS = [
     (insights.contract_periods, insights.CONTRACT_PERIODS_SQL),
     (insights.missing_lines, insights.MISSING_LINES_SQL),
     (insights.validation_cube, insights.VALIDATION_CUBE_SQL),
+    (insights.compliance_anomalies, insights.COMPLIANCE_ANOMALIES_SQL),
 ]
 
 
@@ -115,3 +116,16 @@ def test_late_extracts_split_periods(spark, scratch):
     expected = [("A", "2025-07-01", "2025-07-02"), ("C", "2025-07-02", "2025-07-03"), ("A", "2025-07-03", "2025-07-04"), ("B", "2025-07-04", "None")]
     assert names(insights.merge_periods(df.filter(late), scratch)) == expected
     assert names(insights.merge_periods(df.filter(~late), scratch)) == expected
+
+
+def test_breaks_of_compliance_are_found_where_they_lie(spark):
+    shares = {f"f{i:03}": (0.9 + i * 0.0001, 0.5) for i in range(60)}
+    shares["f020"] = (0.7, 0.5)
+    found = lambda own: {(r.f, r.rule): r for r in insights.unusual_shares(spark.createDataFrame([(f, *v) for f, v in own.items()], "f string, a double, b double"), "f", ["a", "b"]).collect()}
+    before = found(shares)
+    assert [key for key, row in before.items() if row.is_anomaly] == [("f020", "a")]
+    after = found(shares | {"f040x": (0.1, 0.1)})
+    moved = {f for f, rule in before if before[f, rule] != after[f, rule]}
+    assert moved and moved <= {f"f{i:03}" for i in range(31, 51)}
+    lone = found({"f": (0.2, 1.0)})["f", "a"]
+    assert (lone.usual, lone.spread, lone.is_anomaly) == (None, None, False)
