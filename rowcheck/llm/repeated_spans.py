@@ -12,17 +12,17 @@ of suffixes is all that share one sample, and no string's repeats lie in two sha
 Samples that occur once have no repeats and are dropped before any text is moved.
 
 A shard's tuples wait in a queue ordered by (shard, byte in front, rank), and each
-carries the common-prefix length with the tuple before it. A shard is sorted in the
-memory of one task, so all different segments around one sample must fit there; only
-the queue's sort keys and a joined copy of the text are mapped from unnamed files when
-they exceed ``IN_MEMORY`` bytes.
+carries the common-prefix length with the tuple before it. A shard of more than
+``LARGE`` bytes goes to unnamed files of its task instead, dealt out by a longer sample,
+and again by a still longer one where a part is too large (``LargeShard``). Memory thus
+stays bounded however many different texts surround one sample.
 """
 
 from __future__ import annotations
 
 import hashlib
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,10 @@ SAMPLE = 24
 IN_MEMORY = 64 << 20
 #: Bytes of segments that are sorted together; a larger shard is sorted alone.
 TOGETHER = 8 << 20
+#: Bytes of segments in one shard beyond which it is split on disk.
+LARGE = 32 << 20
+#: Files that a large shard is dealt out to.
+FILES = 16
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Stands for a NULL id, and comes after all others.
 LAST = (1 << 63) - 1
@@ -161,6 +165,93 @@ def first_starts(shard: np.ndarray, texts: list[bytes], place: np.ndarray, low:
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
+class LargeShard:
+    """Segments around one sample, on disk, in parts that fit in memory.
+
+    A string of ``length`` bytes that contains the sample begins fewer than ``step`` bytes
+    before it, and then also holds the ``step`` bytes behind it, or it holds the ``step``
+    bytes in front. Either way it contains a sample longer by ``step``. Segments are cut
+    into these two kinds of strings and dealt out by the longer sample, so equal strings
+    still meet. Once the sample is as long as the strings, only equal strings are left
+    together, and of those one is kept.
+
+    A segment is (bytes, low, high): its strings start from ``low`` to ``high`` bytes
+    before the sample, which stands at ``high``. It comes with the place of its first copy.
+    """
+
+    KINDS = pa.schema([("segment", pa.binary()), ("low", pa.int32()), ("high", pa.int32()), ("doc", pa.int64()), ("tie", pa.int64()), ("start", pa.int32())])
+
+    def __init__(self, length: int, limit: int, sample: int, depth: int = 0):
+        self.length, self.limit, self.sample, self.depth = length, limit, sample, depth
+        self.step = (length - sample + 1) // 2
+        self.files = [tempfile.TemporaryFile() for _ in range(FILES)]
+        self.writers = [pa.ipc.new_stream(file, self.KINDS) for file in self.files]
+
+    def add(self, rows: Iterable[tuple]) -> None:
+        """Takes rows (segment, low, high, doc, tie, start)."""
+        parts: list[dict[tuple, tuple]] = [{} for _ in self.files]
+        width = self.sample + self.step
+        for row in rows:
+            for segment, low, high, *at in self._longer(*row):
+                part = parts[hash((segment[high : high + width], self.depth)) % FILES]
+                _keep_first(part, (segment, low, high), tuple(at))
+        for part, writer in zip(parts, self.writers):
+            if part:
+                columns = zip(*[(*segment, *at) for segment, at in part.items()])
+                writer.write_batch(pa.RecordBatch.from_arrays([pa.array(c, kind.type) for c, kind in zip(columns, self.KINDS)], schema=self.KINDS))
+
+    def _longer(self, segment: bytes, low: int, high: int, doc: int, tie: int, start: int) -> Iterator[tuple]:
+        step = self.step
+        if not step:
+            yield segment, low, high, doc, tie, start
+            return
+        if low < step:
+            top = min(high, step - 1)
+            yield segment[high - top :], low, top, doc, tie, start + high - top
+        if high >= step:
+            bottom = max(low, step)
+            yield segment[: high - bottom + self.length], bottom - step, high - step, doc, tie, start
+
+    def parts(self) -> Iterator[list[tuple]]:
+        """All rows, in lists of at most about ``limit`` bytes of segments; equal strings are in one list."""
+        for writer in self.writers:
+            writer.close()
+        for file in self.files:
+            file.seek(0)
+            known: dict[tuple, tuple] = {}
+            size, deeper = 0, None
+            for batch in pa.ipc.open_stream(file):
+                rows = zip(*[c.to_pylist() for c in batch.columns])
+                if deeper:
+                    deeper.add(rows)
+                    continue
+                for segment, low, high, *at in rows:
+                    size += len(segment) * _keep_first(known, (segment, low, high), tuple(at))
+                if size > self.limit:
+                    deeper = LargeShard(self.length, self.limit, self.sample + self.step, self.depth + 1)
+                    deeper.add((*segment, *at) for segment, at in known.items())
+                    known = {}
+            file.close()
+            if deeper:
+                yield from deeper.parts()
+            elif known:
+                yield [(*segment, *at) for segment, at in known.items()]
+
+
+def shard_rows(columns: list[np.ndarray]) -> Iterator[tuple]:
+    """Rows for a ``LargeShard`` from columns (hash, segment, place, low, high, doc, tie, start)."""
+    _, segments, _, *numbers = columns
+    return zip(segments, *[c.tolist() for c in numbers])
+
+
+def _keep_first(known: dict[tuple, tuple], segment: tuple, at: tuple) -> bool:
+    """Notes where a segment stands first; true if it is new."""
+    before = known.get(segment)
+    if before is None or at < before:
+        known[segment] = at
+    return before is None
+
+
 def _common_prefix(a: bytes, b: bytes) -> int:
     n = min(len(a), len(b))
     if a[:n] == b[:n]:
@@ -177,7 +268,7 @@ def _ranges(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers[np.concatenate(([0], cut + 1))], numbers[np.concatenate((cut, [len(numbers) - 1]))] + 1
 
 
-def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100, return_text: bool = False) -> DataFrame:
+def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100, return_text: bool = False, large: int = LARGE) -> DataFrame:
     """What is left of each text without its repeated bytes.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` and, if asked for,
@@ -185,7 +276,7 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     A string starts earlier if its document has a smaller id, or at an earlier place of
     the same document. Ids are whole numbers; NULL comes last. Documents with equal ids
     are ordered by a hash of their texts; rows equal in both count as one document and
-    get one result.
+    get one result. Shards of more than ``large`` bytes are split on disk.
     """
     ids = df.agg(F.count("*").alias("n"), F.countDistinct(doc_id).alias("d")).first()
     number = F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST))
@@ -259,22 +350,41 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", le
         item = item[new]
         return pa.RecordBatch.from_arrays([pa.array(doc[item]), pa.array(tie[item]), pa.array(at[new].astype(np.int32)), pa.array(at[end].astype(np.int32) + np.int32(1))], ["doc", "tie", "a", "b"])
 
+    def solve_large(shard: LargeShard) -> Iterator[pa.RecordBatch]:
+        for rows in shard.parts():
+            texts, low, high, doc, tie, start = zip(*rows)
+            yield solve([np.zeros(len(rows), np.int64), texts, *map(np.array, (high, low, high, doc, tie, start))])
+
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = []
         size = 0
+        on_disk, sample = None, 0
         for batch in batches:
             columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            if on_disk:
+                own = int(np.searchsorted(columns[0], sample, "right"))
+                on_disk.add(shard_rows([c[:own] for c in columns]))
+                columns = [c[own:] for c in columns]
+                if len(columns[0]):
+                    yield from solve_large(on_disk)
+                    on_disk = None
             if not len(columns[0]):
                 continue
-            size += batch.column(1).nbytes
+            size += sum(map(len, columns[1]))
             held.append(columns)
-            if size >= TOGETHER:
+            if size >= TOGETHER or size >= large:
                 whole = [np.concatenate(x) for x in zip(*held)]
                 last = int(np.searchsorted(whole[0], whole[0][-1]))
                 if last:
                     yield solve([c[:last] for c in whole])
                 held = [[c[last:] for c in whole]]
                 size = sum(map(len, held[0][1]))
+                if size >= large:
+                    on_disk, sample = LargeShard(length, large, min(SAMPLE, length)), whole[0][-1]
+                    on_disk.add(shard_rows(held[0]))
+                    held, size = [], 0
+        if on_disk:
+            yield from solve_large(on_disk)
         if held:
             yield solve([np.concatenate(x) for x in zip(*held)])
 

@@ -44,11 +44,12 @@ def checkpoints(spark):
 ODD = [(None, "one two three"), (901, None), (902, ""), (903, " \n\t"), (904, "one two three"), (905, "one two three"), (906, "word " * 3000)]
 
 
-def test_repeated_bytes_match_brute_force(spark):
+@pytest.mark.parametrize("large", [repeated_spans.LARGE, 300])
+def test_repeated_bytes_match_brute_force(spark, large):
     rng = random.Random(3)
     parts = ["".join(rng.choice("abc") for _ in range(70)) for _ in range(5)] + ["a" * 60, "é" * 25]
     rows = [(i, "".join(rng.choice(parts) for _ in range(rng.randint(0, 5)))) for i in range(80)] + [(901, None), (902, "")]
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeated_spans.remove_repeats(docs(spark, rows), length=40).collect()}
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeated_spans.remove_repeats(docs(spark, rows), length=40, large=large).collect()}
     seen: set[bytes] = set()
     for i, text in rows:
         data = (text or "").encode()
