@@ -38,6 +38,8 @@ TRUST = 3
 MIN_GAIN = 1.0
 #: Words of at least this share of all tokens are looked up in the tasks, others by join; there are at most 1 / FREQUENT of them.
 FREQUENT = 1e-6
+#: Distinct keys that a task counts before it passes them on.
+COUNTED = 2_000_000
 END = 10
 GRAM = np.uint64((1 << 8 * (DEPTH + 1)) - 1)
 STEP = 1 << 20
@@ -119,10 +121,10 @@ def _counted(df: DataFrame, text: str, keys_of) -> DataFrame:
             for _, _, data, _ in slices(batch.column(0)):
                 held.append(np.unique(keys_of(data), return_counts=True))
                 size += len(held[-1][0])
-                if size > 2_000_000:
+                if size > 3 * COUNTED // 2:
                     held = [_added(held)]
                     size = len(held[0][0])
-                    if size > 1_000_000:
+                    if size > COUNTED:
                         yield out(*held[0])
                         held, size = [], 0
         if held:
