@@ -129,3 +129,16 @@ def test_breaks_of_compliance_are_found_where_they_lie(spark):
     assert moved and moved <= {f"f{i:03}" for i in range(31, 51)}
     lone = found({"f": (0.2, 1.0)})["f", "a"]
     assert (lone.usual, lone.spread, lone.is_anomaly) == (None, None, False)
+
+
+def test_small_and_large_groups_give_the_same_slips(spark, monkeypatch):
+    from rowcheck.operators import variants
+
+    # Names made up for the test: replacements, insertions, swaps and pairs two steps apart.
+    names = ["anna", "anne", "annea", "nana", "anan", "aann", "a", "b", "ab", "ba", "żółw", "żłów"]
+    df = spark.createDataFrame([(g, n, len(n)) for g in (1, 2) for n in names] + [(None, "a", 1), (None, "b", 1)], "g int, name string, n int")
+    found = []
+    for limit in (0, 64):
+        monkeypatch.setattr(variants, "SMALL_GROUP", limit)
+        found.append(sorted(map(tuple, single_slips(df, "g", "name", ["n"]).collect())))
+    assert found[0] == found[1] and (1, "ab", "ba", 2, 2) in found[0] and (2, "żółw", "żłów", 4, 4) in found[0]
