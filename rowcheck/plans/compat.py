@@ -46,6 +46,9 @@ FLAT_MESSAGES = (
     "Id length not 3 or id and code mismatched ",
 )
 
+# Pooled texts hold each row's messages once, some 40 bytes a row: together well under a Parquet dictionary's 1 MB.
+ROWS_PER_TASK = 12_000
+
 # Child and header rule texts exactly as the original nested validation wrote them.
 NESTED_CHILD_TEXTS = (" length(Ntwk) = 6 ", "(CODE = ID OR (ID = 'TOR' AND CODE = 'EXP'))", " count = 1 ")
 NESTED_HEADER_TEXT = " count = 1 "
@@ -65,7 +68,8 @@ def legacy_flat_split(spark: SparkSession, base_dir: str) -> DataFrame:
         any_false = any_false | (p == F.lit(False))
     invalid = df.filter(any_false)
     order = [F.col("EmpName").asc_nulls_first(), F.col("src_file").asc_nulls_first(), F.col("line_no").asc_nulls_first()]
-    numbered = number_rows(invalid, order, ["ContractExpDate"], "rnk").withColumn("rnk", F.col("rnk").cast("int"))
+    needed = invalid.select("src_file", "line_no", "EmpName", "ContractExpDate", "EmpNo", "ID", "Code")
+    numbered = number_rows(needed, order, ["ContractExpDate"], "rnk").withColumn("rnk", F.col("rnk").cast("int"))
     per_number = numbered.groupBy("rnk").agg(*[F.count_if(p == F.lit(False)).alias(f"b{i}") for i, p in enumerate(preds)])
     pooled = F.concat_ws(
         ",",
@@ -74,8 +78,11 @@ def legacy_flat_split(spark: SparkSession, base_dir: str) -> DataFrame:
             for i, m in enumerate(FLAT_MESSAGES)
         ],
     )
-    errors = per_number.select("rnk", pooled.alias("error"))
-    return numbered.join(errors, "rnk", "inner").select(
+    # Rows of one number share a long text. They stay together, few numbers to a task, so that a file
+    # written from the result can keep each text once in its dictionary.
+    tasks = invalid.count() // ROWS_PER_TASK + 1
+    errors = per_number.select("rnk", pooled.alias("error")).repartition(tasks, "rnk")
+    return numbered.repartition(tasks, "rnk").join(errors.hint("shuffle_hash"), "rnk", "inner").select(
         F.col("EmpName").alias("empname"),
         F.col("ContractExpDate").alias("contractexpdate"),
         F.col("EmpNo").alias("empno"),

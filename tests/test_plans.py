@@ -6,8 +6,11 @@ import contextlib
 import io
 import re
 
+from pyspark.sql import functions as F
+
 from rowcheck.operators.checks import Check, verify
 from rowcheck.operators.rows import annotate, split
+from rowcheck.plans import compat
 from rowcheck.plans.contract_rules import record_rules
 from rowcheck.plans.documents import validate_documents
 
@@ -100,3 +103,18 @@ def test_key_counts_join_only_repeated_keys(spark, small_dir):
     physical = out.getvalue().split("== Physical Plan ==")[1]
     assert "Join" in physical and re.search(r"Filter \(.*> 1\)", physical)
     assert "Window" not in physical
+
+
+def test_pooled_texts_stay_in_one_task(spark, scratch, monkeypatch):
+    monkeypatch.setattr(compat, "ROWS_PER_TASK", 50)
+    # Made-up rows without a name: 20 numbers under each of 30 dates.
+    made = spark.range(600).selectExpr(
+        "'a.csv' AS src_file", "CAST(id AS int) AS line_no", "TIMESTAMP'2025-07-01' AS loaded_at", "CAST(NULL AS string) AS EmpName",
+        "CAST(date_add(DATE'2020-01-01', CAST(id % 30 AS int)) AS string) AS ContractExpDate", "id % 7 + 1000000 AS EmpNo", "IF(id % 30 < id DIV 30, 'ABC', 'X') AS ID", "'ABC' AS Code",
+    )
+    made.write.parquet(f"{scratch}/emp_records.parquet")
+    out = compat.legacy_flat_split(spark, scratch).withColumn("task", F.spark_partition_id()).cache()
+    texts = out.select("error").distinct().count()
+    assert out.count() == 600 and texts == 20
+    assert out.select("error", "task").distinct().count() == texts
+    assert out.select("task").distinct().count() > 1
