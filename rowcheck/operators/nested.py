@@ -22,11 +22,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowcheck.operators.keys import with_key_count
 from rowcheck.operators.rows import prepare
 from rowcheck.operators.rules import Rule, key_count_column
 
@@ -250,19 +251,22 @@ def validate_nested_exploded(
     arr = F.col(array_col)
     ident = ["__id"]
     content = F.to_json(F.struct(*[F.col(k) for k in doc_keys], arr.alias("__children")), {"ignoreNullFields": "false"})
-    with_id = df.withColumn("__id", F.sha2(content.cast("binary"), 256))
-    pairs = with_id.select(*ident, array_col).dropDuplicates(ident)
+    digest = F.unhex(F.sha2(content.cast("binary"), 256))
+    pairs = df.select(digest.alias("__id"), array_col).dropDuplicates(ident)
     children = pairs.select(*ident, F.explode(arr).alias("__c")).select(*ident, "__c.*")
     for rule in child_rules:
         if rule.is_unique:
             name = key_count_column(rule.keys)
             if name not in children.columns:
-                children = with_key_count(children, [*ident, *rule.keys], name)
+                # The children of a document are already together, so a window counts them in place.
+                present = reduce(and_, [F.col(k).isNotNull() for k in rule.keys])
+                n = F.count(F.lit(1)).over(Window.partitionBy(*ident, *rule.keys))
+                children = children.withColumn(name, F.when(present, n))
     flags = children.groupBy(*ident).agg(
         *[F.bool_or(F.coalesce(~r.predicate(), F.lit(True))).alias(f"__b{i}") for i, r in enumerate(child_rules)]
     )
-    prepared, helpers = prepare(with_id, header_rules)
-    joined = prepared.join(flags, ident, "left")
+    prepared, _ = prepare(df, header_rules)
+    joined = prepared.withColumn("__id", digest).join(flags.hint("shuffle_hash"), ident, "left")
     parts = [(r.label(), F.coalesce(~r.predicate(), F.lit(True))) for r in header_rules]
     parts += [(r.label(), F.coalesce(F.col(f"__b{i}"), F.lit(False))) for i, r in enumerate(child_rules)]
     out = joined.withColumn(error_col, _message_union(parts, sep))

@@ -118,3 +118,22 @@ def test_pooled_texts_stay_in_one_task(spark, scratch, monkeypatch):
     assert out.count() == 600 and texts == 20
     assert out.select("error", "task").distinct().count() == texts
     assert out.select("task").distinct().count() > 1
+
+
+def _shuffled_plan(spark, df) -> str:
+    """The plan of ``df`` for sides too large to broadcast."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return _plan(df.select("*"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_catalogue_rules_count_children_without_another_shuffle(spark, small_dir):
+    from rowcheck.plans.documents import catalog_document_validation
+
+    plan = _shuffled_plan(spark, catalog_document_validation(spark, small_dir))
+    # Header keys and their counts, the documents' children, and the documents that take the verdicts.
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, flags=re.M)) == 4
