@@ -137,3 +137,11 @@ def test_catalogue_rules_count_children_without_another_shuffle(spark, small_dir
     plan = _shuffled_plan(spark, catalog_document_validation(spark, small_dir))
     # Header keys and their counts, the documents' children, and the documents that take the verdicts.
     assert len(re.findall(r"^\(\d+\) Exchange", plan, flags=re.M)) == 4
+
+
+def test_date_changes_join_each_extract_once(spark, small_dir):
+    from rowcheck.plans.records import expiry_date_changes
+
+    plan = _shuffled_plan(spark, expiry_date_changes(spark, small_dir))
+    # Twice the numbering of extracts, and the join of each extract to the one before.
+    assert len(re.findall(r"^\(\d+\) \w*Join", plan, flags=re.M)) == 3
