@@ -145,3 +145,10 @@ def test_date_changes_join_each_extract_once(spark, small_dir):
     plan = _shuffled_plan(spark, expiry_date_changes(spark, small_dir))
     # Twice the numbering of extracts, and the join of each extract to the one before.
     assert len(re.findall(r"^\(\d+\) \w*Join", plan, flags=re.M)) == 3
+
+
+def test_key_counts_do_not_sort_the_rows(spark, small_dir):
+    from rowcheck.operators.keys import with_key_count
+
+    docs = spark.read.parquet(f"{small_dir}/emp_documents.parquet")
+    assert "Sort" not in _shuffled_plan(spark, with_key_count(docs, ["EmpID"], "n"))
