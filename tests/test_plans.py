@@ -152,3 +152,13 @@ def test_key_counts_do_not_sort_the_rows(spark, small_dir):
 
     docs = spark.read.parquet(f"{small_dir}/emp_documents.parquet")
     assert "Sort" not in _shuffled_plan(spark, with_key_count(docs, ["EmpID"], "n"))
+
+
+def test_only_rows_with_a_repeated_hash_are_grouped_in_full(spark, small_dir):
+    from rowcheck.operators.keys import duplicate_rows
+
+    records = spark.read.parquet(f"{small_dir}/emp_records.parquet")
+    plan = _shuffled_plan(spark, duplicate_rows(records, ["src_file", "line_no"]))
+    assert plan.index("LeftSemi") and "Sort" not in plan
+    by_hash, in_full = re.findall(r"^Keys \[(\d+)\]: .*\n^Functions \[1\]: \[partial_count", plan, flags=re.M)
+    assert {by_hash, in_full} == {"1", "8"}
