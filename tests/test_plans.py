@@ -162,3 +162,12 @@ def test_only_rows_with_a_repeated_hash_are_grouped_in_full(spark, small_dir):
     assert plan.index("LeftSemi") and "Sort" not in plan
     by_hash, in_full = re.findall(r"^Keys \[(\d+)\]: .*\n^Functions \[1\]: \[partial_count", plan, flags=re.M)
     assert {by_hash, in_full} == {"1", "8"}
+
+
+def test_distinct_counts_do_not_multiply_the_rows(spark, small_dir):
+    from rowcheck.operators.keys import conflicting_values
+
+    records = spark.read.parquet(f"{small_dir}/emp_records.parquet")
+    counts = conflicting_values(records, "EmpNo", "EmpName", ["ContractExpDate"])
+    assert counts.columns == ["EmpNo", "n_rows", "n_EmpName", "n_ContractExpDate"]
+    assert "Expand" not in _shuffled_plan(spark, counts)
