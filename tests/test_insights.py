@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import subprocess
+import sys
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +88,32 @@ def test_dependencies_match_brute_force(spark):
     got = {(tuple(columns.index(c) for c in x), columns.index(a)): n for x, a, n in near_dependencies(df, columns, 0.05)}
     assert got == expected and len(got) > 1
     assert near_dependencies(df.limit(0), columns, 0.05) == []
+    # With few rows a task, frequent values (NULL among them) go by other columns or are counted by an aggregate.
+    for rows_per_task in (5, 60, 150):
+        assert {(tuple(columns.index(c) for c in x), columns.index(a)): n for x, a, n in near_dependencies(df, columns, 0.05, rows_per_task)} == expected
+
+
+COUNT_SHUFFLED = '''
+import json, pathlib, sys
+from pyspark.sql import SparkSession
+from rowcheck.operators.dependencies import near_dependencies
+
+settings = {"spark.ui.enabled": "false", "spark.eventLog.enabled": "true", "spark.eventLog.rolling.enabled": "false", "spark.eventLog.compress": "false", "spark.eventLog.dir": f"file://{sys.argv[1]}"}
+spark = SparkSession.builder.master("local[2]").config(map=settings).getOrCreate()
+# Made-up rows: a and b are random, a tenth of b is one value, c follows from both, d and e have few values.
+df = spark.range(20000).selectExpr("hash(id) % 9000 AS a", "IF(id % 10 = 0, 0, hash(id, 1) % 5000) AS b", "hash(id) % 9000 * 7 + IF(id % 10 = 0, 0, hash(id, 1) % 5000) AS c", "id % 7 AS d", "hash(id, 2) % 5 AS e")
+print(sorted(near_dependencies(df, list("abcde"), 0.05, 1000)))
+spark.stop()
+events = [json.loads(line) for path in pathlib.Path(sys.argv[1]).iterdir() for line in path.read_text().splitlines()]
+print(sum(e["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"] for e in events if e["Event"] == "SparkListenerTaskEnd"))
+'''
+
+
+def test_dependencies_shuffle_rows_once_a_column_at_most(scratch):
+    run = subprocess.run([sys.executable, "-c", COUNT_SHUFFLED, scratch], capture_output=True, text=True, check=True, cwd=Path(__file__).parents[1])
+    found, shuffled = run.stdout.splitlines()[-2:]
+    assert "(('a', 'b'), 'c', 0)" in found
+    assert int(shuffled) < 5 * 20000
 
 
 def test_metrics_of_ranges_match_a_full_pass(spark, odd_dir, scratch):
